@@ -1,10 +1,14 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from marquee.session import build_session
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
