@@ -246,29 +246,21 @@ def admin_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 # -- like counts -----------------------------------------------------------
 
-def insert_movie_likes(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Offer every like-count row again as a new row: check the title, then append
-    valid rows under new ids in original id order, without de-duplication."""
-    likes = read_table(spark, base, "movie_likes")
-    offered = likes.withColumn("_invalid", breaks_column_rule(F.col("title")))
-    stored = assign_ids(offered.filter(~F.col("_invalid")), "movie_id", ["movie_id"],
+def insert_movie_likes(spark: SparkSession, likes: DataFrame, offered: DataFrame,
+                       out_root: str | None = None) -> DataFrame:
+    """Append offered like-count rows (source_id, title, likes) to ``likes`` under new
+    ids, in source_id order, after checking the title; no de-duplication.
+
+    Stored rows get max(movie_id) + their rank among stored rows; the new table
+    is written as a new version and the outcomes are returned.
+    """
+    checked = offered.withColumn("_invalid", breaks_column_rule(F.col("title")))
+    stored = assign_ids(checked.filter(~F.col("_invalid")), "source_id", ["source_id"],
                         max_id(likes, "movie_id"), "new_id")
-    outcomes = (offered.join(stored.select(F.col("movie_id"), "new_id"), "movie_id", "left")
-                .select(F.col("movie_id").alias("source_id"),
+    outcomes = (checked.join(stored.select("source_id", "new_id"), "source_id", "left")
+                .select("source_id",
                         F.when(F.col("_invalid"), "invalid").otherwise("stored").alias("outcome"),
                         "new_id"))
     appended = stored.select(F.col("new_id").alias("movie_id"), "title", "likes")
     return _commit(spark, "movie_likes", out_root, {
         "outcomes": outcomes, "movie_likes": likes.unionByName(appended)}, "outcomes")
-
-
-INSERT_MOVIE_LIKES_SQL = """
-WITH o AS (SELECT movie_id, title, likes,
-                  title IS NULL OR title = '' OR length(title) > 255 AS invalid FROM movie_likes),
-s AS (SELECT movie_id, (SELECT max(movie_id) FROM movie_likes)
-                       + row_number() OVER (ORDER BY movie_id) AS new_id
-      FROM o WHERE NOT invalid)
-SELECT o.movie_id AS source_id, CASE WHEN invalid THEN 'invalid' ELSE 'stored' END AS outcome,
-       s.new_id
-FROM o LEFT JOIN s ON s.movie_id = o.movie_id
-"""

@@ -13,9 +13,6 @@ from marquee.session import work_dir
 from marquee.sinks import tsv
 from marquee.sources.tables import read_requests
 
-# Column names of the customer records carried by the export feed, in order.
-FRAME_COLUMNS = ["CustomerId", "FirstName", "LastName", "Segment", "Region", "Email", "JoinedOn"]
-
 
 def tsv_append_first_row_header(spark: SparkSession, base: str,
                                 folder: str | None = None) -> DataFrame:
@@ -32,27 +29,15 @@ def tsv_append_declared_header(spark: SparkSession, base: str,
     return tsv.export_declared_header(spark, records, folder or work_dir(spark, "tsv_declared"))
 
 
-def customer_frame(records: DataFrame) -> DataFrame:
-    """The export records with exactly seven fields, as a table of named string columns."""
-    seven = records.filter(F.size("fields") == len(FRAME_COLUMNS))
-    return seven.select("seq", *[F.get(F.col("fields"), i).alias(c)
-                                 for i, c in enumerate(FRAME_COLUMNS)])
-
+def tsv_append_frame(spark: SparkSession, frame: DataFrame, columns: list[str],
+                     folder: str | None = None) -> DataFrame:
+    """Append a table of string ``columns`` (plus ``seq``) as quoted gzip
+    tab-separated text with its column names; returns each row's record text."""
+    tsv.export_frame(spark, frame.select(*columns), folder or work_dir(spark, "tsv_frame"))
+    return frame.select("seq", tsv.frame_record(columns).alias("record"))
 
-def tsv_append_frame(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """A table appended as quoted gzip tab-separated text with its column names."""
-    records = read_requests(spark, base, "export_records").select("seq", "fields")
-    frame = customer_frame(records)
-    tsv.export_frame(spark, frame.select(*FRAME_COLUMNS), folder or work_dir(spark, "tsv_frame"))
-    return frame.select("seq", tsv.frame_record(FRAME_COLUMNS).alias("record"))
 
-
-def tsv_resume(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Export the records twice into one folder, the second as a later run that
-    finds existing output; count each distinct line found afterwards."""
-    folder = folder or work_dir(spark, "tsv_resume")
-    records = read_requests(spark, base, "export_records").select("seq", "fields")
-    tsv.export_first_row_header(spark, records, folder)
-    tsv.export_first_row_header(spark, records, folder)
+def line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct line of the text files in ``folder`` with its number of copies."""
     lines = spark.read.option("lineSep", "\n").text(folder)
     return lines.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("copies"))
