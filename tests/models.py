@@ -62,3 +62,42 @@ def admit_model(signups: pd.DataFrame, taken_names: set, taken_emails: set) -> d
             names.add(r.username)
             emails.add(r.email)
     return out
+
+
+def arrival_replay_model(attempts: pd.DataFrame, unblocks: pd.DataFrame, users: pd.DataFrame) -> dict:
+    """{attempt seq: (outcome, fail_after)} for events taken in (received_at, seq)
+    order, where an event below a seq already taken for its username is late."""
+    by_name = {r.username: r for r in users.itertuples(index=False)}
+    count = {r.user_id: int(r.fail_time) for r in users.itertuples(index=False)}
+    events = [(r.received_at, int(r.seq), "A", r.username, r.password)
+              for r in attempts.drop_duplicates("seq").itertuples(index=False)]
+    events += [(r.received_at, int(r.seq), "U", r.username, r.requester_role)
+               for r in unblocks.drop_duplicates("seq").itertuples(index=False)]
+    events.sort(key=lambda e: (e[0], e[1]))
+    last: dict = {}
+    out = {}
+    for _, seq, kind, name, extra in events:
+        if name is not None:
+            if name in last and seq < last[name]:
+                if kind == "A":
+                    out[seq] = ("late", None)
+                continue
+            last[name] = seq
+        user = by_name.get(name) if name is not None else None
+        if kind == "U":
+            if extra == "ADMIN" and user is not None:
+                count[user.user_id] = 0
+            continue
+        if blank(name) or blank(extra):
+            out[seq] = ("bad_request", None)
+        elif user is None:
+            out[seq] = ("unknown_user", None)
+        elif count[user.user_id] >= 5:
+            out[seq] = ("locked", count[user.user_id])
+        elif extra == user.password:
+            count[user.user_id] = 0
+            out[seq] = ("success", 0)
+        else:
+            count[user.user_id] += 1
+            out[seq] = ("wrong_password", count[user.user_id])
+    return out
