@@ -17,7 +17,7 @@ share of signups still costs one row per map task; everything else joins on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import cut_lineage
@@ -26,13 +26,15 @@ DEFAULT_MAX_ROUNDS = 500
 
 
 def admit(candidates: DataFrame, taken_usernames: DataFrame, taken_emails: DataFrame,
-          max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+          max_rounds: int = DEFAULT_MAX_ROUNDS, order: Column | None = None) -> DataFrame:
     """``candidates``: seq, username, email (one row per seq, keys non-null).
     ``taken_*``: one column ``username`` / ``email`` of stored keys.
+    ``order``: the arrival order of candidates, unique per seq (default ``seq``).
 
     Returns seq, admitted (boolean), one row per candidate.
     """
-    base = candidates.select("seq", "username", "email")
+    base = candidates.select("seq", "username", "email",
+                             (F.col("seq") if order is None else order).alias("_ord"))
     names = taken_usernames.select("username").distinct()
     mails = taken_emails.select("email").distinct()
     clear = base.join(names, "username", "left_anti").join(mails, "email", "left_anti")
@@ -43,12 +45,12 @@ def admit(candidates: DataFrame, taken_usernames: DataFrame, taken_emails: DataF
     for _ in range(max_rounds):
         if remaining.isEmpty():
             break
-        by_name = remaining.groupBy("username").agg(F.min("seq").alias("_mu"))
-        by_mail = remaining.groupBy("email").agg(F.min("seq").alias("_me"))
+        by_name = remaining.groupBy("username").agg(F.min("_ord").alias("_mu"))
+        by_mail = remaining.groupBy("email").agg(F.min("_ord").alias("_me"))
         marked = remaining.join(by_name, "username").join(by_mail, "email")
         marked = cut_lineage(marked)
-        admitted = marked.filter((F.col("seq") == F.col("_mu")) & (F.col("seq") == F.col("_me")))
-        won = admitted.select(F.col("seq").alias("_won"))
+        admitted = marked.filter((F.col("_ord") == F.col("_mu")) & (F.col("_ord") == F.col("_me")))
+        won = admitted.select(F.col("_ord").alias("_won"))
         blocked = (marked.join(won, F.col("_mu") == F.col("_won"), "left_semi")
                    .unionByName(marked.join(won, F.col("_me") == F.col("_won"), "left_semi"))
                    .select("seq").distinct()
@@ -58,7 +60,7 @@ def admit(candidates: DataFrame, taken_usernames: DataFrame, taken_emails: DataF
             .unionByName(blocked.select("seq", F.lit(False).alias("admitted"))))
         decided.append(round_result)
         remaining = cut_lineage(marked.join(round_result, "seq", "left_anti")
-                                .select("seq", "username", "email"))
+                                .select("seq", "username", "email", "_ord"))
     else:
         if not remaining.isEmpty():
             raise RuntimeError(f"admission did not settle within {max_rounds} rounds")

@@ -66,3 +66,26 @@ def append_in_order(spark: SparkSession, writer, folder: str, suffix: str) -> li
 def write_lines(df: DataFrame, path: str) -> None:
     """Write a one-column string frame as gzip UTF-8 text, one line per row."""
     df.write.option("compression", "gzip").option("lineSep", "\n").text(path)
+
+
+def publish_single(spark: SparkSession, writer, target: str) -> bool:
+    """Write one file with ``writer(staging_path)`` and move it to ``target``.
+
+    The move is atomic, so ``target`` either holds the whole file or does not
+    exist. Returns False (writing nothing) when ``target`` already exists.
+    """
+    if exists(spark, target):
+        return False
+    folder, name = target.rsplit("/", 1)
+    staging = f"{folder}/_staging-{name}-{uuid.uuid4().hex[:8]}"
+    writer(staging)
+    fs, sp = _fs(spark, staging)
+    parts = [s.getPath() for s in fs.listStatus(sp)
+             if s.isFile() and s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise OSError(f"expected one part file in {staging}, found {len(parts)}")
+    jvm = spark.sparkContext._jvm
+    if not fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {parts[0]} to {target}")
+    fs.delete(sp, True)
+    return True

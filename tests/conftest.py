@@ -10,6 +10,9 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+# Python workers import the package from the repository root.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
 
 
 def scale_dir(sf: str) -> str:

@@ -101,3 +101,45 @@ def arrival_replay_model(attempts: pd.DataFrame, unblocks: pd.DataFrame, users:
             count[user.user_id] += 1
             out[seq] = ("wrong_password", count[user.user_id])
     return out
+
+
+def breaks_column_rule(v) -> bool:
+    return blank(v) or len(v) > 255
+
+
+def arrival_admission_model(signups: pd.DataFrame, users: pd.DataFrame) -> dict:
+    """{seq: outcome} for distinct signups in (received_at, seq) order."""
+    names, emails = set(users.username), set(users.email)
+    out = {}
+    ordered = signups.drop_duplicates("seq").sort_values(["received_at", "seq"])
+    for r in ordered.itertuples(index=False):
+        items = [] if r.favorites is None else list(r.favorites)
+        bad = any(breaks_column_rule(getattr(r, c))
+                  for c in ("first_name", "last_name", "username", "password", "email"))
+        bad = bad or any(breaks_column_rule(i["movie_name"]) or breaks_column_rule(i["api_id"])
+                         for i in items)
+        if bad:
+            out[int(r.seq)] = "invalid"
+        elif r.username in names or r.email in emails:
+            out[int(r.seq)] = "duplicate_key"
+        else:
+            names.add(r.username)
+            emails.add(r.email)
+            out[int(r.seq)] = "admitted"
+    return out
+
+
+def tsv_lines_model(records: pd.DataFrame, header: list) -> list:
+    """[(seq, line)] of distinct records in (received_at, seq) order that are written."""
+    def low(values):
+        return ["none" if v is None else v.lower() for v in values]
+    out = []
+    ordered = records.drop_duplicates("seq").sort_values(["received_at", "seq"])
+    for r in ordered.itertuples(index=False):
+        fields = None if r.fields is None else list(r.fields)
+        if not fields:
+            continue
+        if len(fields) == len(header) and low(fields) == low(header):
+            continue
+        out.append((int(r.seq), "\t".join("None" if v is None else v for v in fields)))
+    return out
