@@ -67,5 +67,14 @@ def latest_version(spark: SparkSession, root: str) -> Row | None:
         return None
 
 
+def versions(spark: SparkSession, root: str) -> list[Row]:
+    """Every complete version, oldest first; empty when nothing was committed."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_versions")
+        return log.orderBy("committed_at", "version").collect()
+    except AnalysisException:
+        return []
+
+
 def read_version_table(spark: SparkSession, version_path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{version_path}/{name}")
