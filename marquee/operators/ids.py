@@ -1,10 +1,14 @@
 """Dense, ordered id assignment without a single-task global sort.
 
 New rows get ``start + rank`` where rank is the 1-based position in a given
-order. A global ``row_number()`` would pull every row into one task, so rows
-are split into buckets of consecutive order-key values, numbered within each
-bucket, and shifted by the total size of all earlier buckets. The bucket size
-table has one row per bucket and is small enough to broadcast.
+order. A global ``row_number()`` would pull every row into one task. Instead
+the rows are range-partitioned on the order (sampled bounds, so partitions
+are balanced whatever the key values) and sorted within each partition;
+``monotonically_increasing_id`` then numbers rows by (partition, position).
+The per-partition row counts (one row per partition, so their size is fixed
+by the partition count, not the data) give each partition's offset. The
+numbered rows are checkpointed so the counts and the ids come from one
+evaluation.
 """
 
 from __future__ import annotations
@@ -12,28 +16,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SPAN = 1 << 20
+from marquee.session import cut_lineage
 
+_POSITION_BITS = 33
 
-def assign_ids(df: DataFrame, bucket_key: str, order_cols: list[str], start: int,
-               id_col: str, bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+
+def assign_ids(df: DataFrame, order_cols: list[str], start: int, id_col: str,
+               partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1-based rank of each row by ``order_cols``.
 
-    ``bucket_key`` must be the first of ``order_cols`` and integral; a bucket
-    holds the rows whose key falls in one range of ``bucket_span`` values.
+    ``order_cols`` must be unique per row. ``partitions`` defaults to the
+    session's shuffle partition count.
     """
-    with_bucket = df.withColumn("_bucket", F.floor(F.col(bucket_key) / bucket_span))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = cut_lineage(df.repartitionByRange(n, *order_cols)
+                           .sortWithinPartitions(*order_cols)
+                           .withColumn("_mid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
+    position = F.col("_mid") - F.shiftleft(part, _POSITION_BITS)
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"))
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    numbered = with_bucket.withColumn("_rn", F.row_number().over(w))
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.lit(start) + F.coalesce(F.col("_before"), F.lit(0))
-                                 + F.col("_rn")).cast("bigint"))
-            .drop("_bucket", "_before", "_rn"))
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return (numbered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(id_col, (F.lit(start) + F.col("_before") + position + 1).cast("bigint"))
+            .drop("_part", "_before", "_mid"))
 
 
 def max_id(df: DataFrame, col: str) -> int:

@@ -48,7 +48,7 @@ def register_users(signups: DataFrame, users: DataFrame, favorites: DataFrame) -
     outcomes = signup_outcomes(signups, users)
     admitted = signups.join(outcomes.filter(F.col("outcome") == "admitted").select("seq"), "seq")
     user_start = max_id(users, "user_id")
-    numbered = assign_ids(admitted, "seq", ["seq"], user_start, "user_id")
+    numbered = assign_ids(admitted, ["seq"], user_start, "user_id")
     new_users = numbered.select(
         "user_id", "first_name", "last_name", "username", "password",
         F.lit(0).cast("int").alias("fail_time"), "email",
@@ -56,7 +56,7 @@ def register_users(signups: DataFrame, users: DataFrame, favorites: DataFrame) -
 
     items = numbered.select("seq", "user_id", F.posexplode("favorites").alias("pos", "item"))
     fav_start = max_id(favorites, "favorite_id")
-    items = assign_ids(items, "seq", ["seq", "pos"], fav_start, "favorite_id")
+    items = assign_ids(items, ["seq", "pos"], fav_start, "favorite_id")
     new_favorites = items.select("favorite_id", F.col("item.movie_name").alias("movie_name"),
                                  F.col("item.api_id").alias("api_id"))
     new_links = items.select("user_id", "favorite_id")
@@ -95,7 +95,7 @@ def add_favorites(requests: DataFrame, users: DataFrame, favorites: DataFrame,
                    .otherwise("orphaned"))
         stored_if = F.col("outcome") != "invalid"
     r = r.withColumn("outcome", outcome)
-    stored = assign_ids(r.filter(stored_if), "seq", ["seq"], max_id(favorites, "favorite_id"),
+    stored = assign_ids(r.filter(stored_if), ["seq"], max_id(favorites, "favorite_id"),
                         "favorite_id")
     new_favorites = stored.select("favorite_id", "movie_name", "api_id")
     new_links = stored.filter(F.col("outcome") == "linked").select("user_id", "favorite_id")

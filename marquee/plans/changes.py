@@ -255,7 +255,7 @@ def insert_movie_likes(spark: SparkSession, likes: DataFrame, offered: DataFrame
     is written as a new version and the outcomes are returned.
     """
     checked = offered.withColumn("_invalid", breaks_column_rule(F.col("title")))
-    stored = assign_ids(checked.filter(~F.col("_invalid")), "source_id", ["source_id"],
+    stored = assign_ids(checked.filter(~F.col("_invalid")), ["source_id"],
                         max_id(likes, "movie_id"), "new_id")
     outcomes = (checked.join(stored.select("source_id", "new_id"), "source_id", "left")
                 .select("source_id",

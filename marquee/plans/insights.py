@@ -87,13 +87,9 @@ def movie_recommendations(spark: SparkSession, base: str, k: int = 10, rank: int
     flat = accounts.links_with_favorites(read_table(spark, base, "user_favorite"),
                                          read_table(spark, base, "favorite_list"))
     pairs = flat.groupBy("user_id", "api_id").agg(F.count(F.lit(1)).cast("float").alias("strength"))
-    users = assign_ids(pairs.select("user_id").distinct()
-                       .withColumn("_b", F.pmod(F.xxhash64("user_id"), F.lit(1024))),
-                       "_b", ["_b", "user_id"], -1, "u", bucket_span=1).select(
+    users = assign_ids(pairs.select("user_id").distinct(), ["user_id"], -1, "u").select(
         "user_id", F.col("u").cast("int").alias("u"))
-    items = assign_ids(pairs.select("api_id").distinct()
-                       .withColumn("_b", F.pmod(F.xxhash64("api_id"), F.lit(1024))),
-                       "_b", ["_b", "api_id"], -1, "i", bucket_span=1).select(
+    items = assign_ids(pairs.select("api_id").distinct(), ["api_id"], -1, "i").select(
         "api_id", F.col("i").cast("int").alias("i"))
     train = pairs.join(users, "user_id").join(items, "api_id").select("u", "i", "strength")
     train = train.persist()
