@@ -71,44 +71,62 @@ class LockoutProcessor(StatefulProcessor):
         self.account.update((True, first["password"], int(first["fail_time"]), None))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        events = (pd.concat(list(rows), ignore_index=True)
-                  .drop_duplicates(["kind", "seq"])
-                  .sort_values(["received_at", "seq"], kind="stable"))
+        # Plain lists: most keys carry a handful of events, where pandas
+        # operations per key would cost more than the rules themselves.
+        events = []
+        for pdf in rows:
+            events.extend(zip(pdf["received_at"], pdf["seq"], pdf["kind"], pdf["password"],
+                              pdf["requester_role"]))
+        events.sort(key=lambda e: (e[0], e[1]))
         if self.account.exists():
             known, password, fail, last = self.account.get()
             last = None if last is None or pd.isna(last) else int(last)
         else:
             known, password, fail, last = False, None, None, None
-        out = []
-        for ev in events.itertuples(index=False):
+        username = key[0]
+        blank_name = _blank(username)
+        out = {name: [] for name in ("seq", "kind", "outcome", "fail_after", "received_at")}
+        seen = set()
+        for received_at, seq, kind, given, role in events:
+            seq = int(seq)
+            if (kind, seq) in seen:
+                continue
+            seen.add((kind, seq))
             after = None
-            if last is not None and ev.seq < last:
+            if last is not None and seq < last:
                 outcome = "late"
             else:
-                last = int(ev.seq)
-                if ev.kind == "A":
-                    if _blank(ev.username) or _blank(ev.password):
+                last = seq
+                if kind == "A":
+                    if blank_name or _blank(given):
                         outcome = "bad_request"
                     elif not known:
                         outcome = "unknown_user"
                     elif fail >= LOCK_AT:
                         outcome, after = "locked", fail
-                    elif ev.password == password:
+                    elif given == password:
                         fail = 0
                         outcome, after = "success", 0
                     else:
                         fail += 1
                         outcome, after = "wrong_password", fail
-                elif ev.requester_role == "ADMIN" and known:
+                elif role == "ADMIN" and known:
                     fail = 0
                     outcome, after = "unblock_applied", 0
                 else:
                     outcome = "unblock_refused"
-            out.append((ev.seq, ev.kind, key[0], outcome, after, ev.received_at))
+            for name, value in (("seq", seq), ("kind", kind), ("outcome", outcome),
+                                ("fail_after", after), ("received_at", received_at)):
+                out[name].append(value)
         self.account.update((known, password, fail, last))
-        frame = pd.DataFrame(out, columns=[f.name for f in EVENT_SCHEMA.fields])
-        frame["fail_after"] = frame["fail_after"].astype("Int32")
-        yield frame
+        yield pd.DataFrame({
+            "seq": pd.array(out["seq"], dtype="int64"),
+            "kind": out["kind"],
+            "username": [username] * len(out["seq"]),
+            "outcome": out["outcome"],
+            "fail_after": pd.array(out["fail_after"], dtype="Int32"),
+            "received_at": out["received_at"],
+        })
 
     def close(self) -> None:
         pass
