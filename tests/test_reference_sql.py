@@ -46,3 +46,11 @@ BASES = [scale_dir("0.001")] + ([ODD_DIR] if os.path.isdir(ODD_DIR) else [])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, base, name, query, sql):
     assert_same(query(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("tuning", [{"hot_threshold": 50, "chunk_rows": 7, "bucket_us": 1_000_000},
+                                    {"hot_threshold": 1, "chunk_rows": 1}])
+def test_late_attempts_with_hot_names_split(spark, tuning):
+    from marquee.plans.logins import LATE_LOGIN_ATTEMPTS_SQL, late_login_attempts
+    base = scale_dir("0.001")
+    assert_same(late_login_attempts(spark, base, **tuning), base, LATE_LOGIN_ATTEMPTS_SQL)
