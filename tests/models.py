@@ -143,3 +143,127 @@ def tsv_lines_model(records: pd.DataFrame, header: list) -> list:
             continue
         out.append((int(r.seq), "\t".join("None" if v is None else v for v in fields)))
     return out
+
+
+ROLE_NAMES = ("ADMIN", "DEV", "BASIC_USER", "LOCKED")
+
+
+def request_log_model(parsed: list, users: pd.DataFrame, favorites: pd.DataFrame,
+                      links: pd.DataFrame):
+    """Apply parsed requests one at a time in seq order.
+
+    Returns ({seq: (outcome, status, body as a Python value)}, users, favorites,
+    links) with the final tables as sets of tuples.
+    """
+    accounts = {r.username: dict(r._asdict()) for r in users.itertuples(index=False)}
+    by_id = {a["user_id"]: a for a in accounts.values()}
+    emails = {a["email"] for a in accounts.values()}
+    favs = {int(r.favorite_id): (r.movie_name, r.api_id) for r in favorites.itertuples(index=False)}
+    link_list = [(int(r.user_id), int(r.favorite_id)) for r in links.itertuples(index=False)]
+    ever_linked = {f for _, f in link_list}
+    next_user = int(users.user_id.max()) if len(users) else 0
+    next_fav = int(favorites.favorite_id.max()) if len(favorites) else 0
+
+    def doc(a):
+        items = sorted(f for u, f in link_list if u == a["user_id"])
+        return {"id": a["user_id"], "firstName": a["first_name"], "lastName": a["last_name"],
+                "username": a["username"], "failTime": 0, "email": a["email"],
+                "role": ROLE_NAMES[a["role"]] if a["role"] is not None and 0 <= a["role"] < 4 else None,
+                "list": [{"favoriteId": f, "movieName": favs[f][0], "apiId": favs[f][1]}
+                         for f in items if f in favs]}
+
+    blank_doc = {"id": 0, "firstName": None, "lastName": None, "username": None, "failTime": 0,
+                 "email": None, "role": None, "list": []}
+    out = {}
+    for r in sorted(parsed, key=lambda r: r["seq"]):
+        seq, route = r["seq"], r["route"]
+        if r["outcome"] != "ok":
+            out[seq] = (r["outcome"], 400, None)
+            continue
+        name, pw = r["username"], r["password"]
+        admin = r["role"] == 0
+        if route == "/test":
+            a = accounts.get(name) if name is not None else None
+            if blank(name) or blank(pw):
+                out[seq] = ("bad_request", None, None)
+            elif a is None:
+                out[seq] = ("unknown_user", 203, None)
+            elif a["fail_time"] >= 5:
+                out[seq] = ("locked", 204, None)
+            elif pw == a["password"]:
+                a["fail_time"] = 0
+                out[seq] = ("success", 200, doc(a))
+            else:
+                a["fail_time"] += 1
+                out[seq] = ("wrong_password", 203, None)
+        elif route == "/unblock":
+            a = accounts.get(name) if name is not None else None
+            if admin and a is not None:
+                a["fail_time"] = 0
+                out[seq] = ("unblock_applied", 200, doc(a))
+            else:
+                out[seq] = ("unblock_refused", 200 if admin else 203, blank_doc if admin else None)
+        elif route == "/auth":
+            a = accounts.get(name) if name is not None else None
+            if blank(name) or blank(pw):
+                out[seq] = ("bad_request", None, None)
+            elif a is not None and a["password"] == pw:
+                out[seq] = ("match", 200, {"id": a["user_id"], "username": name,
+                                           "role": ROLE_NAMES[a["role"]]})
+            else:
+                out[seq] = ("no_match", None, None)
+        elif route == "/users":
+            items = list(r["favorites"] or [])
+            bad = any(breaks_column_rule(r[c]) for c in
+                      ("first_name", "last_name", "username", "password", "email"))
+            bad = bad or any(breaks_column_rule(i["movie_name"]) or breaks_column_rule(i["api_id"])
+                             for i in items)
+            if bad:
+                out[seq] = ("invalid", None, None)
+            elif name in accounts or r["email"] in emails:
+                out[seq] = ("duplicate_key", None, None)
+            else:
+                next_user += 1
+                a = {"user_id": next_user, "first_name": r["first_name"], "last_name": r["last_name"],
+                     "username": name, "password": pw, "fail_time": 0, "email": r["email"], "role": 2}
+                accounts[name], by_id[next_user] = a, a
+                emails.add(r["email"])
+                for i in items:
+                    next_fav += 1
+                    favs[next_fav] = (i["movie_name"], i["api_id"])
+                    link_list.append((next_user, next_fav))
+                    ever_linked.add(next_fav)
+                out[seq] = ("admitted", None, doc(a))
+        elif route == "/addlist":
+            if breaks_column_rule(r["movie_name"]) or breaks_column_rule(r["api_id"]):
+                out[seq] = ("invalid", None, None)
+                continue
+            next_fav += 1
+            favs[next_fav] = (r["movie_name"], r["api_id"])
+            body = {"favoriteId": next_fav, "movieName": r["movie_name"], "apiId": r["api_id"]}
+            if r["user_id"] in by_id:
+                link_list.append((r["user_id"], next_fav))
+                ever_linked.add(next_fav)
+                out[seq] = ("linked", None, body)
+            else:
+                out[seq] = ("orphaned", None, body)
+        elif route == "/delete":
+            a = accounts.get(name) if name is not None else None
+            if not admin:
+                out[seq] = ("refused", 203, None)
+            elif a is None:
+                out[seq] = ("unknown_user", 200, None)
+            else:
+                del accounts[name]
+                del by_id[a["user_id"]]
+                emails.discard(a["email"])
+                link_list = [(u, f) for u, f in link_list if u != a["user_id"]]
+                still = {f for _, f in link_list}
+                for f in list(favs):
+                    if f in ever_linked and f not in still:
+                        del favs[f]
+                out[seq] = ("deleted", 200, None)
+    final_users = {(a["user_id"], a["first_name"], a["last_name"], a["username"], a["password"],
+                    a["fail_time"], a["email"], a["role"]) for a in accounts.values()}
+    final_favs = {(f, m, i) for f, (m, i) in favs.items()}
+    return out, final_users, final_favs, set(link_list)
