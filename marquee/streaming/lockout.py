@@ -30,8 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -53,42 +52,41 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("attempts", T.LongType()),
 ])
-ACCOUNT_STATE = ("known boolean, password string, fail int, last_seq bigint")
+ACCOUNT_STATE = "known boolean, password string, fail int, last_seq bigint, user_id bigint"
 
 
 def _blank(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v)) or v == ""
+    return v is None or v == ""
 
 
 class LockoutProcessor(StatefulProcessor):
-    """Per-username lockout state machine over events in arrival order."""
+    """Per-username lockout state machine over events in arrival order.
+
+    Rows in and out (``transformWithState``): most keys carry a handful of
+    events, where per-key pandas frames would cost more than the rules.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.account = handle.getValueState("account", ACCOUNT_STATE)
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        first = initialState.sort_values("user_id").iloc[0]
-        self.account.update((True, first["password"], int(first["fail_time"]), None))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        # Plain lists: most keys carry a handful of events, where pandas
-        # operations per key would cost more than the rules themselves.
-        events = []
-        for pdf in rows:
-            events.extend(zip(pdf["received_at"], pdf["seq"], pdf["kind"], pdf["password"],
-                              pdf["requester_role"]))
-        events.sort(key=lambda e: (e[0], e[1]))
-        if self.account.exists():
-            known, password, fail, last = self.account.get()
-            last = None if last is None or pd.isna(last) else int(last)
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        held = self.account.get()
+        if held is None or initialState["user_id"] < held[4]:
+            self.account.update((True, initialState["password"], int(initialState["fail_time"]),
+                                 None, initialState["user_id"]))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        events = sorted(rows, key=lambda e: (e["received_at"], e["seq"]))
+        held = self.account.get()
+        if held is not None:
+            known, password, fail, last, user_id = held
         else:
-            known, password, fail, last = False, None, None, None
+            known, password, fail, last, user_id = False, None, None, None, None
         username = key[0]
         blank_name = _blank(username)
-        out = {name: [] for name in ("seq", "kind", "outcome", "fail_after", "received_at")}
         seen = set()
-        for received_at, seq, kind, given, role in events:
-            seq = int(seq)
+        for ev in events:
+            seq, kind = ev["seq"], ev["kind"]
             if (kind, seq) in seen:
                 continue
             seen.add((kind, seq))
@@ -98,35 +96,26 @@ class LockoutProcessor(StatefulProcessor):
             else:
                 last = seq
                 if kind == "A":
-                    if blank_name or _blank(given):
+                    if blank_name or _blank(ev["password"]):
                         outcome = "bad_request"
                     elif not known:
                         outcome = "unknown_user"
                     elif fail >= LOCK_AT:
                         outcome, after = "locked", fail
-                    elif given == password:
+                    elif ev["password"] == password:
                         fail = 0
                         outcome, after = "success", 0
                     else:
                         fail += 1
                         outcome, after = "wrong_password", fail
-                elif role == "ADMIN" and known:
+                elif ev["requester_role"] == "ADMIN" and known:
                     fail = 0
                     outcome, after = "unblock_applied", 0
                 else:
                     outcome = "unblock_refused"
-            for name, value in (("seq", seq), ("kind", kind), ("outcome", outcome),
-                                ("fail_after", after), ("received_at", received_at)):
-                out[name].append(value)
-        self.account.update((known, password, fail, last))
-        yield pd.DataFrame({
-            "seq": pd.array(out["seq"], dtype="int64"),
-            "kind": out["kind"],
-            "username": [username] * len(out["seq"]),
-            "outcome": out["outcome"],
-            "fail_after": pd.array(out["fail_after"], dtype="Int32"),
-            "received_at": out["received_at"],
-        })
+            yield Row(seq=seq, kind=kind, username=username, outcome=outcome, fail_after=after,
+                      received_at=ev["received_at"])
+        self.account.update((known, password, fail, last, user_id))
 
     def close(self) -> None:
         pass
@@ -146,8 +135,8 @@ def lockout_stream(attempts: DataFrame, admin_requests: DataFrame, users: DataFr
     events = feeds.drop_redelivered(a.unionByName(u), keys=("kind", "seq"))
     seeds = users.select("username", "user_id", "password", "fail_time").groupBy("username")
     keyed = events.filter(F.col("username").isNotNull()).groupBy("username") \
-        .transformWithStateInPandas(LockoutProcessor(), EVENT_SCHEMA, "Append", "None",
-                                    initialState=seeds)
+        .transformWithState(LockoutProcessor(), EVENT_SCHEMA, "Append", "None",
+                            initialState=seeds)
     nameless = events.filter(F.col("username").isNull() & (F.col("kind") == "A")).select(
         "seq", "kind", "username", F.lit("bad_request").alias("outcome"),
         F.lit(None).cast("int").alias("fail_after"), "received_at")
