@@ -148,3 +148,34 @@ def test_declared_header_export(spark, base, out_dir):
         return (w[0], w[1], w[2] or "")
     assert sorted(((r.kind, r.seq, r.line) for r in got), key=key) == sorted(want, key=key)
     assert read_folder(folder) == "".join(line + "\n" for line in lines)
+
+
+@pytest.mark.parametrize("base", BASES, ids=os.path.basename)
+def test_locked_accounts_match_replay_model(spark, base):
+    from marquee.plans import logins
+    from models import replay_model
+    admin = table(base, "admin_requests")
+    attempts = table(base, "login_attempts")
+    users = table(base, "app_users")
+    outcomes, final = replay_model(attempts, admin[admin.route == "/unblock"], users)
+    names = dict(zip(attempts.seq, attempts.username))
+    names.update(zip(admin.seq, admin.username))
+    by_name = {u: i for u, i in zip(users.username, users.user_id)}
+    want = {}
+    for uid, count in final.items():
+        if count < 5:
+            continue
+        mine = sorted(s for s in outcomes if by_name.get(names.get(s)) == uid
+                      and outcomes[s][0] in ("success", "unblock_applied", "wrong_password", "locked"))
+        lock_seq, since = None, -1
+        for s in mine:
+            outcome, after = outcomes[s]
+            if outcome in ("success", "unblock_applied"):
+                lock_seq, since = None, s
+            elif outcome == "wrong_password" and after == 5:
+                lock_seq, since = s, s
+        refused = sum(1 for s in mine if outcomes[s][0] == "locked" and s > since)
+        want[uid] = (count, lock_seq, refused)
+    got = {r.user_id: (r.fail_time, r.lock_seq, r.refused_since)
+           for r in logins.locked_accounts(spark, base).collect()}
+    assert got == want
