@@ -267,3 +267,76 @@ def request_log_model(parsed: list, users: pd.DataFrame, favorites: pd.DataFrame
                     a["fail_time"], a["email"], a["role"]) for a in accounts.values()}
     final_favs = {(f, m, i) for f, (m, i) in favs.items()}
     return out, final_users, final_favs, set(link_list)
+
+
+ANY = object()   # a value the rules leave open
+
+
+def ingest_model(route: str, body: str):
+    """(outcome, typed fields) of one logged body, parsed with Python's json."""
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        v = json.loads(body.strip(" \t\r\n"), parse_constant=no_constants)
+    except ValueError:
+        return "malformed", {}
+    if not isinstance(v, dict):
+        return "malformed", {}
+    carried = {
+        "/test": {"username", "password"}, "/auth": {"username", "password"},
+        "/users": {"firstName", "lastName", "username", "password", "email", "failTime", "role", "list"},
+        "/addlist": {"movieName", "apiId", "userId"},
+        "/unblock": {"username", "role"}, "/delete": {"username", "role"},
+    }[route]
+
+    def text(name):
+        x = v.get(name)
+        return x if x is None or isinstance(x, str) else ANY
+
+    def whole(name, bits):
+        x = v.get(name)
+        if x is None:
+            return 0, False
+        if isinstance(x, str) and x.isascii() and x.isdigit():
+            x = int(x)
+        elif not (isinstance(x, int) and not isinstance(x, bool)):
+            return None, True
+        return (x, False) if -(1 << (bits - 1)) <= x < (1 << (bits - 1)) else (None, True)
+
+    fields, bad = {}, False
+    for name, col in (("username", "username"), ("password", "password"), ("firstName", "first_name"),
+                      ("lastName", "last_name"), ("email", "email"), ("movieName", "movie_name"),
+                      ("apiId", "api_id")):
+        fields[col] = text(name) if name in carried else None
+    for name, col, bits in (("failTime", "fail_time", 32), ("userId", "user_id", 64)):
+        if name in carried:
+            value, wrong = whole(name, bits)
+            fields[col], bad = value, bad or wrong
+        else:
+            fields[col] = None
+    fields["role"] = None
+    if "role" in carried:
+        x = v.get("role")
+        names = {"ADMIN": 0, "DEV": 1, "BASIC_USER": 2, "LOCKED": 3}
+        if x is None:
+            pass
+        elif isinstance(x, str) and x in names:
+            fields["role"] = names[x]
+        elif isinstance(x, int) and not isinstance(x, bool) and 0 <= x <= 3:
+            fields["role"] = x
+        else:
+            bad = True
+    fields["favorites"] = None
+    if "list" in carried:
+        x = v.get("list")
+        if isinstance(x, list) and all(isinstance(i, dict) for i in x):
+            fields["favorites"] = [
+                (i.get("movieName") if i.get("movieName") is None or isinstance(i.get("movieName"), str) else ANY,
+                 i.get("apiId") if i.get("apiId") is None or isinstance(i.get("apiId"), str) else ANY)
+                for i in x]
+    if bad:
+        return "bad_value", {}
+    return "ok", fields

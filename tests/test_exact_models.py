@@ -179,3 +179,68 @@ def test_locked_accounts_match_replay_model(spark, base):
     got = {r.user_id: (r.fail_time, r.lock_seq, r.refused_since)
            for r in logins.locked_accounts(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("base", BASES, ids=os.path.basename)
+def test_body_ingest_matches_json_model(spark, base, out_dir):
+    from marquee.plans import routes
+    from models import ANY, ingest_model
+    bodies = table(base, "request_bodies").drop_duplicates("seq")
+    cols = ["username", "first_name", "last_name", "email", "fail_time", "role", "movie_name",
+            "api_id", "user_id", "favorites"]
+    got = {r.seq: r for r in routes.request_body_ingest(spark, base, out_dir).collect()}
+    assert len(got) == len(bodies)
+    for seq, route, body in zip(bodies.seq, bodies.route, bodies.body):
+        outcome, fields = ingest_model(route, body)
+        row = got[seq]
+        assert row.outcome == outcome, (seq, body)
+        for c in cols:
+            want = fields.get(c)
+            have = row[c]
+            if c == "favorites" and have is not None:
+                have = [(i.movie_name, i.api_id) for i in have]
+                if want is not None:
+                    want = [tuple(h if w is ANY else w for w, h in zip(wi, hi)) for wi, hi in zip(want, have)]
+            if want is ANY:
+                continue
+            assert have == want, (seq, c, body)
+
+
+def test_body_ingest_edge_cases(spark):
+    # Made-up bodies around the parsing rules.
+    import datetime as dt
+
+    from marquee import schemas
+    from marquee.sources.json_requests import parse_bodies
+    from models import ingest_model
+    cases = [
+        ("/users", ' {"username":"a","failTime":"12","role":2,"list":[{"movieName":"x","apiId":null}]} '),
+        ("/users", '{"username":"a","failTime":12.0}'),
+        ("/users", '{"username":"a","failTime":"-3"}'),
+        ("/users", '{"username":"a","failTime":4294967296}'),
+        ("/users", '{"username":"a","role":"admin"}'),
+        ("/users", '{"username":"a","role":true}'),
+        ("/users", '{"username":"a","role":"LOCKED","list":"nope"}'),
+        ("/users", '{"username":"a","list":[1,2]}'),
+        ("/addlist", '{"movieName":"m","apiId":"t","userId":"0042"}'),
+        ("/addlist", '{"movieName":"m","apiId":"t"}'),
+        ("/addlist", '{"movieName":"m","apiId":"t","userId":null,"extra":[1]}'),
+        ("/test", '{"username":"a"} {"username":"b"}'),
+        ("/test", '["username"]'),
+        ("/test", '{"username":"a",}'),
+        ("/test", ''),
+        ("/unblock", '{"username":"a","role":3}'),
+        ("/delete", '{"username":"a","role":4}'),
+    ]
+    t = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([(i, r, b, t) for i, (r, b) in enumerate(cases)],
+                               schemas.TABLES["request_bodies"])
+    rows = {r.seq: r for r in parse_bodies(df).collect()}
+    for i, (route, body) in enumerate(cases):
+        outcome, fields = ingest_model(route, body)
+        assert rows[i].outcome == outcome, body
+        for c, want in fields.items():
+            have = rows[i][c]
+            if c == "favorites" and have is not None:
+                have = [(x.movie_name, x.api_id) for x in have]
+            assert have == want, (body, c)
