@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.schemas import FEEDS
+from marquee.schemas import FEEDS, TABLES
 from marquee.sources.tables import read_table
 
 
@@ -31,3 +31,14 @@ def redelivered_requests(spark: SparkSession, base: str) -> DataFrame:
     """Requests delivered more than once, for each of the six feeds."""
     parts = [redelivered(read_table(spark, base, name), name) for name in FEEDS]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _redelivered_sql(name: str) -> str:
+    columns = ", ".join(f.name for f in TABLES[name].fields)
+    return (f"SELECT '{name}' AS source, seq, count(*) AS copies, "
+            f"count(DISTINCT row({columns})) = 1 AS identical "
+            f"FROM {name} GROUP BY seq HAVING count(*) > 1")
+
+
+# Per feed: seq values in more than one row, and whether the rows are equal.
+REDELIVERED_REQUESTS_SQL = "\nUNION ALL\n".join(_redelivered_sql(name) for name in FEEDS)

@@ -213,3 +213,31 @@ SELECT title, count(*) AS entries, sum(likes) AS likes,
        count(*) FILTER (WHERE likes IS NULL) AS unknown_entries
 FROM movie_likes GROUP BY title
 """
+
+
+SHARED_FAVORITES_SQL = """
+WITH l AS (SELECT DISTINCT user_id, favorite_id FROM user_favorite)
+SELECT l.favorite_id, count(*) AS users, list_sort(list(l.user_id)) AS user_ids, f.movie_name
+FROM l LEFT JOIN favorite_list f ON f.favorite_id = l.favorite_id
+GROUP BY l.favorite_id, f.movie_name
+HAVING count(*) >= 2
+"""
+
+REPEATED_USER_FAVORITES_SQL = """
+WITH j AS (SELECT DISTINCT uf.user_id, f.api_id, f.favorite_id, f.movie_name
+           FROM user_favorite uf JOIN favorite_list f ON f.favorite_id = uf.favorite_id)
+SELECT user_id, api_id, list_sort(list(DISTINCT favorite_id)) AS favorite_ids,
+       list_sort(list(DISTINCT movie_name)) AS titles
+FROM j GROUP BY user_id, api_id
+HAVING count(DISTINCT favorite_id) >= 2
+"""
+
+USER_FAVORITE_SUMMARY_SQL = """
+SELECT u.user_id, count(f.favorite_id) AS favorite_count,
+       coalesce(list_sort(list(f.movie_name) FILTER (WHERE f.favorite_id IS NOT NULL)),
+                []::VARCHAR[]) AS titles
+FROM app_users u
+LEFT JOIN user_favorite uf ON uf.user_id = u.user_id
+LEFT JOIN favorite_list f ON f.favorite_id = uf.favorite_id
+GROUP BY u.user_id
+"""

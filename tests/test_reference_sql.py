@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 from conftest import DATA_ROOT, scale_dir
-from marquee.plans import accounts, changes, favorites, logins
+from marquee.plans import accounts, audit, changes, favorites, logins
 
 CASES = [
     ("list_users", accounts.list_users, accounts.LIST_USERS_SQL),
@@ -27,6 +27,10 @@ CASES = [
     ("movie_favorite_counts", favorites.movie_favorite_counts, favorites.MOVIE_FAVORITE_COUNTS_SQL),
     ("top_favorited_movies", favorites.top_favorited_movies, favorites.TOP_FAVORITED_MOVIES_SQL),
     ("movie_likes_totals", favorites.movie_likes_totals, favorites.MOVIE_LIKES_TOTALS_SQL),
+    ("shared_favorites", favorites.shared_favorites, favorites.SHARED_FAVORITES_SQL),
+    ("repeated_user_favorites", favorites.repeated_user_favorites, favorites.REPEATED_USER_FAVORITES_SQL),
+    ("user_favorite_summary", favorites.user_favorite_summary, favorites.USER_FAVORITE_SUMMARY_SQL),
+    ("redelivered_requests", audit.redelivered_requests, audit.REDELIVERED_REQUESTS_SQL),
     ("most_targeted_usernames", logins.most_targeted_usernames, logins.MOST_TARGETED_USERNAMES_SQL),
     ("late_login_attempts", logins.late_login_attempts, logins.LATE_LOGIN_ATTEMPTS_SQL),
     ("validate_favorite_requests", changes.validate_favorite_requests,
