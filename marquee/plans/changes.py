@@ -244,6 +244,37 @@ def admin_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return both.groupBy("route", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
 
+# Unblock and delete outcomes counted per route, from the two routes' rules.
+ADMIN_REQUEST_OUTCOMES_SQL = f"""
+WITH u AS ({UNBLOCK_REQUESTS_SQL}), d AS ({DELETE_REQUESTS_SQL})
+SELECT '/unblock' AS route, outcome, count(*) AS requests FROM u GROUP BY outcome
+UNION ALL
+SELECT '/delete' AS route, outcome, count(*) AS requests FROM d GROUP BY outcome
+"""
+
+# Signup and favorite requests breaking the stored-column rule, with the columns named.
+CHECK_COLUMNS_SQL = """
+WITH s AS (SELECT DISTINCT seq, first_name, last_name, username, password, email FROM signup_requests),
+f AS (SELECT DISTINCT seq, movie_name, api_id FROM favorite_requests),
+v AS (
+  SELECT 'signup_requests' AS source, seq, list_filter([
+      CASE WHEN first_name IS NULL OR first_name = '' OR length(first_name) > 255 THEN 'first_name' END,
+      CASE WHEN last_name IS NULL OR last_name = '' OR length(last_name) > 255 THEN 'last_name' END,
+      CASE WHEN username IS NULL OR username = '' OR length(username) > 255 THEN 'username' END,
+      CASE WHEN password IS NULL OR password = '' OR length(password) > 255 THEN 'password' END,
+      CASE WHEN email IS NULL OR email = '' OR length(email) > 255 THEN 'email' END],
+      lambda x: x IS NOT NULL) AS violations
+  FROM s
+  UNION ALL
+  SELECT 'favorite_requests' AS source, seq, list_filter([
+      CASE WHEN movie_name IS NULL OR movie_name = '' OR length(movie_name) > 255 THEN 'movie_name' END,
+      CASE WHEN api_id IS NULL OR api_id = '' OR length(api_id) > 255 THEN 'api_id' END],
+      lambda x: x IS NOT NULL) AS violations
+  FROM f)
+SELECT source, seq, violations FROM v WHERE len(violations) > 0
+"""
+
+
 # -- like counts -----------------------------------------------------------
 
 def insert_movie_likes(spark: SparkSession, likes: DataFrame, offered: DataFrame,

@@ -241,3 +241,15 @@ LEFT JOIN user_favorite uf ON uf.user_id = u.user_id
 LEFT JOIN favorite_list f ON f.favorite_id = uf.favorite_id
 GROUP BY u.user_id
 """
+
+USERS_WITH_FAVORITES_SQL = """
+SELECT u.user_id, u.username,
+       coalesce(list_sort(list(struct_pack(favorite_id := f.favorite_id, movie_name := f.movie_name,
+                                           api_id := f.api_id))
+                          FILTER (WHERE f.favorite_id IS NOT NULL)),
+                []::STRUCT(favorite_id BIGINT, movie_name VARCHAR, api_id VARCHAR)[]) AS favorites
+FROM app_users u
+LEFT JOIN user_favorite uf ON uf.user_id = u.user_id
+LEFT JOIN favorite_list f ON f.favorite_id = uf.favorite_id
+GROUP BY u.user_id, u.username
+"""

@@ -31,6 +31,9 @@ CASES = [
     ("repeated_user_favorites", favorites.repeated_user_favorites, favorites.REPEATED_USER_FAVORITES_SQL),
     ("user_favorite_summary", favorites.user_favorite_summary, favorites.USER_FAVORITE_SUMMARY_SQL),
     ("redelivered_requests", audit.redelivered_requests, audit.REDELIVERED_REQUESTS_SQL),
+    ("users_with_favorites", favorites.users_with_favorites, favorites.USERS_WITH_FAVORITES_SQL),
+    ("check_columns", changes.check_columns, changes.CHECK_COLUMNS_SQL),
+    ("admin_request_outcomes", changes.admin_request_outcomes, changes.ADMIN_REQUEST_OUTCOMES_SQL),
     ("most_targeted_usernames", logins.most_targeted_usernames, logins.MOST_TARGETED_USERNAMES_SQL),
     ("late_login_attempts", logins.late_login_attempts, logins.LATE_LOGIN_ATTEMPTS_SQL),
     ("validate_favorite_requests", changes.validate_favorite_requests,
