@@ -6,7 +6,9 @@ fails the batch instead of changing the schema.
 
 Redelivered copies of a request are identical rows, ``received_at`` included,
 so deduplicating on ``seq`` within an event-time watermark drops every copy
-while the dedup state holds only the requests of the last ``delay``.
+while the dedup state holds only the requests of the last ``delay``. A row
+whose ``received_at`` is more than ``delay`` behind the newest one seen is
+dropped too; feeds are written in arrival order, so only copies are that old.
 
 Micro-batch output goes through :func:`commit_batch`: the batch is written to
 a fresh folder, then one row (batch id, path) is appended to the root's commit
