@@ -94,3 +94,41 @@ def test_replay_across_routes_on_made_up_requests(spark):
     assert rows(result.favorite_list) == want_favs
     assert rows(result.user_favorite) == want_links
     assert 10 not in {f for f, *_ in want_favs} and 12 in {f for f, *_ in want_favs}
+
+
+def model_for_routes(spark, base, routes):
+    bodies = read_requests(spark, base, "request_bodies")
+    parsed = [r.asDict(recursive=True) for r in parse_bodies(bodies).collect() if r.route in routes]
+    out, *_ = request_log_model(parsed, read_table(spark, base, "app_users").toPandas(),
+                                read_table(spark, base, "favorite_list").toPandas(),
+                                read_table(spark, base, "user_favorite").toPandas())
+    return out
+
+
+@pytest.mark.parametrize("base", BASES, ids=os.path.basename)
+def test_login_route_responses_match_model(spark, base, out_dir):
+    from marquee.plans import routes
+    want = model_for_routes(spark, base, {"/test", "/unblock"})
+    got = {r.seq: (r.status, None if r.body is None else json.loads(r.body))
+           for r in routes.login_route_responses(spark, base, out_dir).collect()}
+    assert got == {s: (status, body) for s, (_, status, body) in want.items()}
+
+
+@pytest.mark.parametrize("base", BASES, ids=os.path.basename)
+def test_register_route_responses_match_model(spark, base, out_dir):
+    from marquee.plans import routes
+    want = model_for_routes(spark, base, {"/users"})
+    got = {r.seq: (r.outcome, None if r.body is None else json.loads(r.body))
+           for r in routes.register_route_responses(spark, base, out_dir).collect()}
+    assert got == {s: (outcome, body) for s, (outcome, _, body) in want.items()}
+
+
+@pytest.mark.parametrize("base", BASES, ids=os.path.basename)
+def test_auth_requests_match_model(spark, base):
+    from marquee.plans import routes
+    want = model_for_routes(spark, base, {"/auth"})
+    got = {r.seq: (r.outcome, None if r.principal_json is None else json.loads(r.principal_json))
+           for r in routes.auth_requests(spark, base).collect()}
+    expected = {s: ("malformed" if outcome == "bad_value" else outcome, body)
+                for s, (outcome, _, body) in want.items()}
+    assert got == expected
