@@ -56,3 +56,16 @@ def strip_outer_space(c: Column) -> Column:
 def identity_key(c: Column) -> Column:
     """A value with outer white space removed and letters lower-cased."""
     return F.lower(strip_outer_space(c))
+
+
+# The Unicode White_Space characters, as a regular-expression class for SQL
+# engines whose \s covers ASCII only (the same set ``strip_outer_space`` removes).
+WHITE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
+def identity_key_sql(column: str) -> str:
+    """SQL text of :func:`identity_key` for a column, outer white space removed
+    and letters lower-cased."""
+    ws = WHITE_SPACE_CLASS
+    return f"lower(regexp_replace({column}, '^{ws}+|{ws}+$', '', 'g'))"

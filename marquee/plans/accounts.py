@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import roles
-from marquee.functions.validation import credentials_valid, identity_key
+from marquee.functions.validation import credentials_valid, identity_key, identity_key_sql
 from marquee.operators import accounts
 from marquee.sources.tables import read_requests, read_table
 
@@ -170,3 +170,13 @@ FROM a LEFT JOIN app_users u
   ON u.username = a.username AND u.password = a.password
  AND a.username <> '' AND a.password <> ''
 """
+
+
+IDENTITY_CASE_COLLISIONS_SQL = f"""
+WITH s AS (SELECT 'username' AS kind, user_id, username AS value FROM app_users
+           UNION ALL
+           SELECT 'email' AS kind, user_id, email AS value FROM app_users)
+SELECT kind, {identity_key_sql("value")} AS normalized, list_sort(list(user_id)) AS user_ids,
+       count(DISTINCT value) AS variants
+FROM s GROUP BY kind, {identity_key_sql("value")} HAVING count(*) >= 2
+"""

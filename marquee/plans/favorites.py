@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.validation import identity_key
+from marquee.functions.validation import identity_key, identity_key_sql
 from marquee.operators import accounts
 from marquee.sources.tables import read_table
 
@@ -253,3 +253,10 @@ LEFT JOIN user_favorite uf ON uf.user_id = u.user_id
 LEFT JOIN favorite_list f ON f.favorite_id = uf.favorite_id
 GROUP BY u.user_id, u.username
 """
+
+TITLE_VARIANTS_PER_API_ID_SQL = f"""
+WITH d AS (SELECT DISTINCT api_id, movie_name FROM favorite_list)
+SELECT api_id, list_sort(list(movie_name)) AS variants,
+       count(DISTINCT {identity_key_sql("movie_name")}) AS normalized_variants
+FROM d GROUP BY api_id HAVING count(*) >= 2
+"""

@@ -33,6 +33,10 @@ CASES = [
     ("redelivered_requests", audit.redelivered_requests, audit.REDELIVERED_REQUESTS_SQL),
     ("users_with_favorites", favorites.users_with_favorites, favorites.USERS_WITH_FAVORITES_SQL),
     ("check_columns", changes.check_columns, changes.CHECK_COLUMNS_SQL),
+    ("title_variants_per_api_id", favorites.title_variants_per_api_id,
+     favorites.TITLE_VARIANTS_PER_API_ID_SQL),
+    ("identity_case_collisions", accounts.identity_case_collisions, accounts.IDENTITY_CASE_COLLISIONS_SQL),
+    ("unknown_username_attempts", logins.unknown_username_attempts, logins.UNKNOWN_USERNAME_ATTEMPTS_SQL),
     ("admin_request_outcomes", changes.admin_request_outcomes, changes.ADMIN_REQUEST_OUTCOMES_SQL),
     ("most_targeted_usernames", logins.most_targeted_usernames, logins.MOST_TARGETED_USERNAMES_SQL),
     ("late_login_attempts", logins.late_login_attempts, logins.LATE_LOGIN_ATTEMPTS_SQL),
