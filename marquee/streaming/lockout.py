@@ -19,8 +19,8 @@ changes nothing (``late``). Otherwise the lockout rules apply:
 
 Attempts without a username never reach the keyed state (they are all
 ``bad_request``), so they cannot form one hot key. A username with a large
-share of the traffic is processed in one task per micro-batch; the batch size
-is bounded by the feed's files per trigger.
+share of the traffic is processed in one task per micro-batch, so that task's
+work is bounded by the size of a micro-batch (``files_per_batch``).
 
 Each micro-batch commits its events and the running outcome totals of
 attempts (previous totals plus the batch's counts) through the commit log.
@@ -154,7 +154,12 @@ def _totals_root(out_root: str) -> str:
 def run_lockout(spark: SparkSession, attempts_folder: str, admin_folder: str, users: DataFrame,
                 out_root: str, files_per_batch: int | None = None) -> None:
     """Apply everything that arrived in the two feed folders, resuming from the
-    checkpoint under ``out_root``, and commit events and running totals."""
+    checkpoint under ``out_root``, and commit events and running totals.
+
+    ``files_per_batch`` caps each feed's files per micro-batch. The two feeds
+    are cut independently, so set it only when their files cover aligned
+    arrival ranges; otherwise one feed could run ahead of the other.
+    """
     feeds.use_rocksdb_state(spark)
     stream = lockout_stream(
         feeds.feed_stream(spark, attempts_folder, schemas.TABLES["login_attempts"], files_per_batch),
