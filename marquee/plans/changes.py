@@ -295,3 +295,24 @@ def insert_movie_likes(spark: SparkSession, likes: DataFrame, offered: DataFrame
     appended = stored.select(F.col("new_id").alias("movie_id"), "title", "likes")
     return _commit(spark, "movie_likes", out_root, {
         "outcomes": outcomes, "movie_likes": likes.unionByName(appended)}, "outcomes")
+
+
+# Sequential admission as a recursive walk in seq order, carrying the taken keys.
+ADMIT_UNIQUE_USERS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT seq, username, email, row_number() OVER (ORDER BY seq) AS rn
+  FROM (SELECT DISTINCT seq, username, email FROM signup_requests
+        WHERE username IS NOT NULL AND username <> '' AND email IS NOT NULL AND email <> '')),
+walk(rn, seq, admitted, names, emails) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::BOOLEAN,
+         (SELECT list(username) FROM app_users), (SELECT list(email) FROM app_users)
+  UNION ALL
+  SELECT s.rn, s.seq,
+         NOT list_contains(w.names, s.username) AND NOT list_contains(w.emails, s.email),
+         CASE WHEN NOT list_contains(w.names, s.username) AND NOT list_contains(w.emails, s.email)
+              THEN list_append(w.names, s.username) ELSE w.names END,
+         CASE WHEN NOT list_contains(w.names, s.username) AND NOT list_contains(w.emails, s.email)
+              THEN list_append(w.emails, s.email) ELSE w.emails END
+  FROM walk w JOIN s ON s.rn = w.rn + 1)
+SELECT seq, admitted FROM walk WHERE rn > 0
+"""
