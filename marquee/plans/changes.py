@@ -316,3 +316,36 @@ walk(rn, seq, admitted, names, emails) AS (
   FROM walk w JOIN s ON s.rn = w.rn + 1)
 SELECT seq, admitted FROM walk WHERE rn > 0
 """
+
+
+def _breaks_rule_sql(column: str) -> str:
+    return f"({column} IS NULL OR {column} = '' OR length({column}) > 255)"
+
+
+# Registration outcomes (column rules, then the sequential two-key walk) with totals.
+SIGNUP_OUTCOME_TOTALS_SQL = f"""
+WITH RECURSIVE d AS (
+  SELECT DISTINCT ON (seq) seq, username, email, coalesce(len(favorites), 0) AS items,
+         {' OR '.join(_breaks_rule_sql(c) for c in ('first_name', 'last_name', 'username', 'password', 'email'))}
+         OR coalesce(len(list_filter(favorites, lambda i: {_breaks_rule_sql('i.movie_name')}
+                                                    OR {_breaks_rule_sql('i.api_id')})) > 0, false)
+           AS invalid
+  FROM signup_requests),
+s AS (SELECT seq, username, email, row_number() OVER (ORDER BY seq) AS rn FROM d WHERE NOT invalid),
+walk(rn, seq, admitted, names, emails) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::BOOLEAN,
+         (SELECT list(username) FROM app_users), (SELECT list(email) FROM app_users)
+  UNION ALL
+  SELECT s.rn, s.seq,
+         NOT list_contains(w.names, s.username) AND NOT list_contains(w.emails, s.email),
+         CASE WHEN NOT list_contains(w.names, s.username) AND NOT list_contains(w.emails, s.email)
+              THEN list_append(w.names, s.username) ELSE w.names END,
+         CASE WHEN NOT list_contains(w.names, s.username) AND NOT list_contains(w.emails, s.email)
+              THEN list_append(w.emails, s.email) ELSE w.emails END
+  FROM walk w JOIN s ON s.rn = w.rn + 1),
+o AS (SELECT d.seq, d.items,
+             CASE WHEN d.invalid THEN 'invalid' WHEN w.admitted THEN 'admitted'
+                  ELSE 'duplicate_key' END AS outcome
+      FROM d LEFT JOIN walk w ON w.seq = d.seq AND w.rn > 0)
+SELECT outcome, count(*) AS requests, sum(items)::BIGINT AS nested_favorites FROM o GROUP BY outcome
+"""

@@ -34,6 +34,7 @@ CASES = [
     ("users_with_favorites", favorites.users_with_favorites, favorites.USERS_WITH_FAVORITES_SQL),
     ("check_columns", changes.check_columns, changes.CHECK_COLUMNS_SQL),
     ("admit_unique_users", changes.admit_unique_users, changes.ADMIT_UNIQUE_USERS_SQL),
+    ("signup_outcome_totals", changes.signup_outcome_totals, changes.SIGNUP_OUTCOME_TOTALS_SQL),
     ("title_variants_per_api_id", favorites.title_variants_per_api_id,
      favorites.TITLE_VARIANTS_PER_API_ID_SQL),
     ("identity_case_collisions", accounts.identity_case_collisions, accounts.IDENTITY_CASE_COLLISIONS_SQL),
