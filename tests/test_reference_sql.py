@@ -41,6 +41,7 @@ CASES = [
     ("unknown_username_attempts", logins.unknown_username_attempts, logins.UNKNOWN_USERNAME_ATTEMPTS_SQL),
     ("admin_request_outcomes", changes.admin_request_outcomes, changes.ADMIN_REQUEST_OUTCOMES_SQL),
     ("most_targeted_usernames", logins.most_targeted_usernames, logins.MOST_TARGETED_USERNAMES_SQL),
+    ("lockout_final_counts", logins.lockout_final_counts, logins.LOCKOUT_FINAL_COUNTS_SQL),
     ("late_login_attempts", logins.late_login_attempts, logins.LATE_LOGIN_ATTEMPTS_SQL),
     ("validate_favorite_requests", changes.validate_favorite_requests,
      changes.VALIDATE_FAVORITE_REQUESTS_SQL),
