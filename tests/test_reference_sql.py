@@ -42,6 +42,7 @@ CASES = [
     ("admin_request_outcomes", changes.admin_request_outcomes, changes.ADMIN_REQUEST_OUTCOMES_SQL),
     ("most_targeted_usernames", logins.most_targeted_usernames, logins.MOST_TARGETED_USERNAMES_SQL),
     ("lockout_final_counts", logins.lockout_final_counts, logins.LOCKOUT_FINAL_COUNTS_SQL),
+    ("login_outcome_totals", logins.login_outcome_totals, logins.LOGIN_OUTCOME_TOTALS_SQL),
     ("late_login_attempts", logins.late_login_attempts, logins.LATE_LOGIN_ATTEMPTS_SQL),
     ("validate_favorite_requests", changes.validate_favorite_requests,
      changes.VALIDATE_FAVORITE_REQUESTS_SQL),
