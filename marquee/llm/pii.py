@@ -25,6 +25,9 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IBAN = r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?\b"
 _LOCAL_PHONE = r"(?<![0-9+-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"
 
+#: What a text has for sure if it has a match.
+_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "local_phone": r"[0-9]{3}[\x20.-][0-9]{4}"}
+
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: How sure each form is by itself, and the words nearby that make it surer.
 _FORM = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.4}
@@ -62,7 +65,7 @@ def mod97_valid(account: Column) -> Column:
 
 
 def _kind(text: Column, kind: str, pattern: str, holds: Column | None = None) -> Column:
-    spans = find_spans(text, pattern)
+    spans = find_spans(text, pattern, _NEEDS.get(kind))
     spans = F.filter(spans, lambda s: holds(s["found"])) if holds else spans
 
     def scored(span: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, pii, secrets
+from marquee.llm import byte_bpe, decontamination, pii, secrets
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the personal data in its text, by kind and position."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return _span_digests(pii.find_personal_data(docs), "personal", ("email", "ip", "card", "phone"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of BPE tokens, and hashes of their ids and of the text decoded from them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(docs, keep=["doc_id"])

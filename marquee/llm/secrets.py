@@ -29,6 +29,9 @@ _USER = r"\b(?i:user(?:_?name)?|login|client_?id|account)[\"']?\x20*[:=]\x20*[\"
 _ENDPOINT = r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9][^\s\"'<>]*+"
 _VALUE = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}+={0,2}"
 
+#: What a text has for sure if it has a part of the kind that counts.
+_NEEDS = {"assign": "[:=]", "user": "[:=]", "endpoint": "://", "value": "[:=]|AKIA"}
+
 #: What a part of each kind is in a credential.
 _ROLES = {"identifier": ("access", "user"), "secret": ("assign", "hex", "value"), "endpoint": ("endpoint",)}
 #: The parts that a weak part needs near it: one of each group.
@@ -40,7 +43,7 @@ _NEIGHBORS = len(KINDS) * (SCOPE // 5 + 1)
 
 
 def _kind(text: Column, kind: str, pattern: str, holds=None) -> Column:
-    spans = find_spans(text, pattern)
+    spans = find_spans(text, pattern, _NEEDS.get(kind))
     spans = F.filter(spans, lambda s: holds(s["found"])) if holds else spans
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"),

@@ -19,13 +19,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str, needs: str | None = None) -> Column:
     """The leftmost, non-overlapping matches of a Java pattern that never matches nothing.
 
     Each has its start and end in characters, what was found, and what stands
     right before and after it up to the next match. The text between matches
     gives their positions, so the work grows with the text and not with the
-    number of matches times its length. A null text has none.
+    number of matches times its length. A null text has none. ``needs`` is a simpler
+    pattern that every text with a match has, to pass over the others quickly.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(
@@ -55,4 +56,5 @@ def find_spans(text: Column, pattern: str) -> Column:
     parts = bind(gaps, lambda g: F.filter(
         F.arrays_zip(found.alias("found"), g.alias("gap"), F.slice(g, 2, F.size(g)).alias("next")),
         lambda part: part["found"].isNotNull()))
-    return F.when(text.rlike(pattern), bind(parts, located)).otherwise(none)
+    likely = text.rlike(pattern) if needs is None else text.rlike(needs) & text.rlike(pattern)
+    return F.when(likely, bind(parts, located)).otherwise(none)
