@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Rows in an Arrow batch at most, so that a batch of long texts fits a Python worker.
@@ -24,6 +25,17 @@ def small_batches(frame: DataFrame) -> DataFrame:
     return frame
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Arrow batches of ``rows`` rows for what runs meanwhile, for rows of a few bytes."""
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+
+
 def add_columns(frame: DataFrame, reads: Sequence[str], fields: str,
                 make: Callable[..., list[pa.Array]], keep: Sequence[str] | None = None) -> DataFrame:
     """``frame`` with the columns named in ``fields`` (DDL), without a shuffle.

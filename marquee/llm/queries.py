@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, decontamination, pii, secrets
+from marquee.llm import byte_bpe, decontamination, pii, secrets, simhash
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of BPE tokens, and hashes of their ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return byte_bpe.round_trip(docs, keep=["doc_id"])
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its SimHash fingerprint, and the smallest id in its group of near-copies."""
+    found = simhash.group_copies(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
