@@ -7,13 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, decontamination, pii, secrets, simhash
+from marquee.llm import byte_bpe, decontamination, language_id, pii, secrets, simhash
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, from 0 to folds - 1, by its id alone; a null id is in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many words it has, how many lie in benchmark passages, and of which items."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -60,3 +65,11 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its SimHash fingerprint, and the smallest id in its group of near-copies."""
     found = simhash.group_copies(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language, learned from the other folds' labels, and how sure that is."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.learn_languages(docs.where(fold(5) != 0))
+    found = language_id.identify(docs.select("doc_id", "text"), model, keep=["doc_id"])
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score")
