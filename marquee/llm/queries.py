@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, decontamination, language_id, pii, secrets, simhash
+from marquee.llm import (byte_bpe, decontamination, language_id, pii, quality, secrets, simhash,
+                         toxicity)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +74,24 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learn_languages(docs.where(fold(5) != 0))
     found = language_id.identify(docs.select("doc_id", "text"), model, keep=["doc_id"])
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def _scored(found: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the chance that its text is toxic, learned from the labels of the other folds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.learn_toxicity(docs, labels)
+    return _scored(toxicity.score_toxicity(docs, model, keep=["doc_id"]), fold(3) == 1, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the chance that its text is of good quality, learned from the labels of the other folds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    model = quality.learn_quality(docs, labels)
+    return _scored(quality.score_quality(docs, model, keep=["doc_id"]), fold(4) == 2, quality.THRESHOLD)

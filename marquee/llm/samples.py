@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,3 +22,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[t
     rows = (docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
             .dropDuplicates(["doc_id"]).select("doc_id", "text", "label").collect())
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def one_per_family(texts: list[str], shingle: int = 5, hashes: int = 12) -> list[str]:
+    """The texts without near-copies: none shares a least word-shingle hash with an earlier one.
+
+    A passage that was copied often would else pass for typical of its label.
+    """
+    spread = np.random.default_rng(0).integers(0, 1 << 63, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
+    seen: set[tuple[int, int]] = set()
+    kept = []
+    for text in texts:
+        words = text.encode().lower().split()
+        shingles = [xxhash.xxh3_64_intdigest(b" ".join(words[i:i + shingle]))
+                    for i in range(max(1, len(words) - shingle + 1))]
+        least = set(enumerate((np.array(shingles, np.uint64)[:, None] * spread).min(axis=0).tolist()))
+        if seen.isdisjoint(least):
+            kept.append(text)
+        seen |= least
+    return kept
