@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (byte_bpe, decontamination, language_id, pii, quality, secrets, simhash,
-                         toxicity)
+from marquee.llm import (byte_bpe, decontamination, katz, language_id, pii, quality, secrets,
+                         simhash, toxicity)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +95,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
     model = quality.learn_quality(docs, labels)
     return _scored(quality.score_quality(docs, model, keep=["doc_id"]), fold(4) == 2, quality.THRESHOLD)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely its text is under a backoff model of nine tenths of the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model, words = katz.learn(docs.where(fold(10) != 0))
+    found = katz.score(docs, model, words)
+    return found.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
