@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (byte_bpe, decontamination, katz, language_id, pii, quality, secrets,
-                         simhash, toxicity)
+                         simhash, topk, toxicity)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,3 +104,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = katz.score(docs, model, words)
     return found.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
                         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 100: the ten others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return topk.top_matches(vectors, vectors.where("vec_id % 100 = 0"))
