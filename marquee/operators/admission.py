@@ -10,6 +10,8 @@ first. Then each round admits every remaining signup that is the earliest
 for both of its keys (nothing earlier can still claim them), refuses the
 later signups sharing a key with one just admitted, and carries the rest to
 the next round. Every round admits at least the earliest remaining signup.
+Long chains of shared keys settle few signups a round, so once no more than
+``FINISH_ROWS`` remain, one task decides them in order.
 The per-key minimum is a partial aggregation, so a key shared by a large
 share of signups still costs one row per map task; everything else joins on
 ``seq``, which spreads evenly. The remaining set is checkpointed each round.
@@ -17,16 +19,29 @@ share of signups still costs one row per map task; everything else joins on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import cut_lineage
 
-DEFAULT_MAX_ROUNDS = 500
+FINISH_ROWS = 100_000
+
+
+def _decide_in_order(signups: pd.DataFrame) -> pd.DataFrame:
+    names, mails, admitted = set(), set(), []
+    signups = signups.sort_values("_place")
+    for name, mail in zip(signups["username"], signups["email"]):
+        free = name not in names and mail not in mails
+        if free:
+            names.add(name)
+            mails.add(mail)
+        admitted.append(free)
+    return pd.DataFrame({"seq": signups["seq"], "admitted": admitted})
 
 
 def admit(candidates: DataFrame, taken_usernames: DataFrame, taken_emails: DataFrame,
-          max_rounds: int = DEFAULT_MAX_ROUNDS, order: Column | None = None) -> DataFrame:
+          order: Column | None = None, finish_rows: int = FINISH_ROWS) -> DataFrame:
     """``candidates``: seq, username, email (one row per seq, keys non-null).
     ``taken_*``: one column ``username`` / ``email`` of stored keys.
     ``order``: the arrival order of candidates, unique per seq (default ``seq``).
@@ -42,9 +57,7 @@ def admit(candidates: DataFrame, taken_usernames: DataFrame, taken_emails: DataF
                .select("seq", F.lit(False).alias("admitted"))]
 
     remaining = cut_lineage(clear)
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while (left := remaining.count()) > finish_rows:
         by_name = remaining.groupBy("username").agg(F.min("_ord").alias("_mu"))
         by_mail = remaining.groupBy("email").agg(F.min("_ord").alias("_me"))
         marked = remaining.join(by_name, "username").join(by_mail, "email")
@@ -61,9 +74,12 @@ def admit(candidates: DataFrame, taken_usernames: DataFrame, taken_emails: DataF
         decided.append(round_result)
         remaining = cut_lineage(marked.join(round_result, "seq", "left_anti")
                                 .select("seq", "username", "email", "_ord"))
-    else:
-        if not remaining.isEmpty():
-            raise RuntimeError(f"admission did not settle within {max_rounds} rounds")
+    if left:
+        placed = remaining.select("seq", "username", "email",
+                                  F.row_number().over(Window.orderBy("_ord")).alias("_place"),
+                                  F.lit(0).alias("_all"))
+        decided.append(cut_lineage(placed.groupBy("_all").applyInPandas(
+            _decide_in_order, "seq long, admitted boolean")))
 
     out = decided[0]
     for part in decided[1:]:

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from marquee.session import cut_lineage
 
-DEFAULT_MAX_ROUNDS = 100
 
-
-def user_components(links: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def user_components(links: DataFrame) -> DataFrame:
     """user_id, group_id (smallest user id of its component), group_size."""
     edges = cut_lineage(links.select("user_id", "favorite_id").distinct())
     labels = cut_lineage(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
+    while True:
         fav = edges.join(labels, "user_id").groupBy("favorite_id").agg(F.min("label").alias("fl"))
         cand = edges.join(fav, "favorite_id").groupBy("user_id").agg(F.min("fl").alias("cand"))
         step = labels.join(cand, "user_id", "left").select(
@@ -37,8 +35,6 @@ def user_components(links: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> D
         labels = jumped
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("group_id"), "group_size")

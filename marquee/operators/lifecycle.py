@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from marquee.session import cut_lineage
 
-DEFAULT_MAX_ROUNDS = 500
 BEFORE_ALL = -(1 << 63)
 
 
@@ -53,8 +52,7 @@ def _held(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     return holding("username").unionByName(holding("email")).distinct()
 
 
-def account_lifecycle(stored: DataFrame, signups: DataFrame, deletes: DataFrame,
-                      max_rounds: int = DEFAULT_MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def account_lifecycle(stored: DataFrame, signups: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every signup and give every account its holding interval.
 
     ``stored``: user_id, username, email. ``signups``: seq, username, email
@@ -73,7 +71,7 @@ def account_lifecycle(stored: DataFrame, signups: DataFrame, deletes: DataFrame,
     accounts = [latest]
     decisions = []
     remaining = cut_lineage(signups.select("seq", "username", "email"))
-    for _ in range(max_rounds):
+    while True:
         refused = cut_lineage(_held(remaining, latest))
         decisions.append(refused.select("seq", F.lit(False).alias("admitted")))
         open_ = remaining.join(refused, "seq", "left_anti")
@@ -91,8 +89,6 @@ def account_lifecycle(stored: DataFrame, signups: DataFrame, deletes: DataFrame,
         accounts.append(latest)
         decisions.append(latest.select("seq", F.lit(True).alias("admitted")))
         remaining = cut_lineage(open_.join(latest.select("seq"), "seq", "left_anti"))
-    else:
-        raise RuntimeError(f"lifecycle did not settle within {max_rounds} rounds")
     out_decisions = decisions[0]
     for part in decisions[1:]:
         out_decisions = out_decisions.unionByName(part)

@@ -14,12 +14,10 @@ from marquee.sources.tables import read_table
 def redelivered(feed: DataFrame, source: str) -> DataFrame:
     """Seq values occurring in more than one row, and whether all copies are equal.
 
-    Rows are compared through their JSON rendering with nulls kept, which
-    compares lists element by element; equal rows are first counted together,
-    so the check shuffles one row per distinct (seq, content).
+    Rows that are equal in every column are first counted together, so the
+    check then shuffles one row per distinct request.
     """
-    content = F.to_json(F.struct(*[F.col(c) for c in feed.columns]), {"ignoreNullFields": "false"})
-    per_content = feed.groupBy("seq", content.alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    per_content = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_seq = per_content.groupBy("seq").agg(F.sum("_n").alias("copies"),
                                              F.count(F.lit(1)).alias("_variants"))
     return per_seq.filter(F.col("copies") > 1).select(

@@ -51,8 +51,9 @@ def append_in_order(spark: SparkSession, writer, folder: str, suffix: str) -> li
     writer(staging)
     fs, sp = _fs(spark, staging)
     moved = []
-    parts = sorted(s.getPath() for s in fs.listStatus(sp)
-                   if s.isFile() and s.getPath().getName().startswith("part-"))
+    parts = sorted((s.getPath() for s in fs.listStatus(sp)
+                    if s.isFile() and s.getPath().getName().startswith("part-")),
+                   key=lambda path: path.getName())
     jvm = spark.sparkContext._jvm
     for i, src in enumerate(parts):
         dst = jvm.org.apache.hadoop.fs.Path(f"{folder}/part-{stamp}-{i:05d}{suffix}")

@@ -4,11 +4,9 @@ A feed is a folder that a producer appends Parquet files to in arrival order
 (``received_at``). It is read with its declared schema, so a malformed file
 fails the batch instead of changing the schema.
 
-Redelivered copies of a request are identical rows, ``received_at`` included,
-so deduplicating on ``seq`` within an event-time watermark drops every copy
-while the dedup state holds only the requests of the last ``delay``. A row
-whose ``received_at`` is more than ``delay`` behind the newest one seen is
-dropped too; feeds are written in arrival order, so only copies are that old.
+Redelivered copies of a request are dropped by ``seq``, however far apart they
+arrive, and a request that reaches the log late is never lost. For that, the
+state keeps one number for each request seen; it lives in RocksDB, on disk.
 
 Micro-batch output goes through :func:`commit_batch`: the batch is written to
 a fresh folder, then one row (batch id, path) is appended to the root's commit
@@ -30,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEDUP_DELAY = "1 hour"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 LOG_SCHEMA = T.StructType([
@@ -52,10 +49,9 @@ def feed_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-def drop_redelivered(stream: DataFrame, keys: Sequence[str] = ("seq",),
-                     delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each request once; dedup state is kept for ``delay`` of event time."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(list(keys))
+def drop_redelivered(stream: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """Each request once, the first copy that arrives."""
+    return stream.dropDuplicates(list(keys))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

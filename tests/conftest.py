@@ -5,20 +5,16 @@ import time
 import pytest
 
 from marquee.session import build_session
+from table_folders import scale_dir
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
 # Python workers import the package from the repository root.
 os.environ["PYTHONPATH"] = os.pathsep.join(
     filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
 
 
-def scale_dir(sf: str) -> str:
-    return os.path.join(DATA_ROOT, f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="marquee-test-ckpt-")

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import DATA_ROOT, scale_dir
+from table_folders import DATA_ROOT, scale_dir
 from marquee.plans import changes, exports, insights
 from models import admit_model, breaks_column_rule
 

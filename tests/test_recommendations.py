@@ -5,7 +5,7 @@ them than a random pick of ten unfavored movies would."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from table_folders import scale_dir
 from marquee.operators import accounts
 from marquee.plans import insights
 from marquee.sources.tables import read_table

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same
-from conftest import DATA_ROOT, scale_dir
+from table_folders import DATA_ROOT, scale_dir
 from marquee.plans import accounts, audit, changes, favorites, logins
 
 CASES = [

@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import DATA_ROOT, scale_dir
+from table_folders import DATA_ROOT, scale_dir
 from marquee.plans import replay
 from marquee.sources.json_requests import parse_bodies
 from marquee.sources.tables import read_requests, read_table
