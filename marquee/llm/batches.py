@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Rows in an Arrow batch at most, so that a batch of long texts fits a Python worker.
@@ -58,6 +59,11 @@ def add_columns(frame: DataFrame, reads: Sequence[str], fields: str,
     return small_batches(frame).select(*inputs).mapInArrow(run, schema)
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, and all of them in ``document``, safe from new columns of the same names."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("document"))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts and ends in them.
 

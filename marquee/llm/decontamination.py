@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import add_columns, text_bytes
+from marquee.llm.batches import add_columns, packed, text_bytes
 from marquee.llm.spans import bind
 from marquee.llm.words import ALPHANUMERIC, LOWER, find_words, window_hashes
 
@@ -139,7 +139,8 @@ def _without_words(texts: pa.Array, hits: pa.Array) -> list[pa.Array]:
 
 def remove_leaks(docs: DataFrame, items: DataFrame, whole_documents: bool = True, **options) -> DataFrame:
     """``docs`` without those that hold a benchmark window, or with only the hit passages cut out."""
-    found = find_leaks(docs, items, **options)
+    found = find_leaks(packed(docs, "text"), items, **options)
     if whole_documents:
-        return found.where(F.size("hit_words") == 0).select(*docs.columns)
-    return add_columns(found, ["text", "hit_words"], "text string", _without_words).select(*docs.columns)
+        return found.where(F.size("hit_words") == 0).select("document.*")
+    cut = add_columns(found, ["text", "hit_words"], "text string", _without_words, keep=["document"])
+    return cut.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import add_columns, text_bytes
+from marquee.llm.batches import add_columns, packed, text_bytes
 from marquee.llm.samples import labelled_texts
 from marquee.llm.words import LOWER
 
@@ -135,5 +135,4 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without texts that have no letter or that no known language codes shorter than raw bytes."""
     fits = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < RAW_BITS)
-    packed = docs.select("text", F.struct(*docs.columns).alias("document"))
-    return identify(packed, model, ["document"]).where(fits).select("document.*")
+    return identify(packed(docs, "text"), model, ["document"]).where(fits).select("document.*")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import packed
 from marquee.llm.spans import bind, find_spans
 
 #: Characters between the starts of parts that may belong to one credential.
@@ -104,5 +105,6 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         return F.concat(F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, 2**31 - 1))
 
     masked = bind(F.aggregate("secrets", begin, cut), joined)
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(*docs.columns)
+    text_now = F.when(F.size("secrets") > 0, masked).otherwise(text)
+    return find_secrets(packed(docs, "text")).select(
+        F.col("document").withField("text", text_now).alias("document")).select("document.*")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import add_columns, batches_of
+from marquee.llm.batches import add_columns, batches_of, packed
 from marquee.llm.components import find_components
 from marquee.session import cut_lineage
 
@@ -189,5 +189,6 @@ def drop_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint")
     kept = (group_copies(docs, shingle, max_bits).groupBy("group").agg(F.min(order).alias("kept"))
             .select("kept.*").select(key.alias("copy_key")))
-    return (add_fingerprints(docs, shingle, keep=docs.columns).withColumn("copy_key", key)
-            .join(kept, "copy_key", "left_semi").dropDuplicates(["copy_key"]).select(*docs.columns))
+    return (add_fingerprints(packed(docs, "doc_id", "text"), shingle, keep=["doc_id", "document"])
+            .select(key.alias("copy_key"), "document")
+            .join(kept, "copy_key", "left_semi").dropDuplicates(["copy_key"]).select("document.*"))
