@@ -100,10 +100,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how likely its text is under a backoff model of nine tenths of the corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model, words = katz.learn(docs.where(fold(10) != 0))
-    found = katz.score(docs, model, words)
-    return found.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
-                        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    return katz.score(docs, fold(10) != 0).select(
+        "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

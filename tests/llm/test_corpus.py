@@ -1,8 +1,11 @@
 """Corpus operators against plain versions of themselves, on small rows made up for the tests."""
 
+import functools
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,22 +151,58 @@ def test_best_matches_are_exact(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
-def test_language_model_counts_and_sums_to_one(spark, odd_texts):
-    docs = documents(spark, odd_texts)
-    model, words = katz.learn(docs)
-    scored = katz.score(docs, model, words).collect()
-    assert sorted(str(r.doc_id) for r in scored) == sorted(str(i) for i, _ in odd_texts)
-    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t or "")), None] for i, t in odd_texts}
-    assert all(r.n_tokens == r.n_known == len(tokens[r.doc_id]) and r.score < 0 for r in scored)
-    first, second = model.levels[:2]
-    unseen = 10 ** model.word_chance(np.zeros(1, int))
-    single = np.concatenate((10 ** first.chance, unseen))
-    assert single.sum() == pytest.approx(1)
-    for context in np.unique(second.keys // len(first.keys)):
-        chances = single * 10 ** first.weight[context]
-        here = second.keys // len(first.keys) == context
-        chances[second.keys[here] % len(first.keys)] = 10 ** second.chance[here]
-        assert chances.sum() == pytest.approx(1)
+def plain_backoff(texts, training):
+    """(known tokens, base score, score) of each text by a pair model in plain Python, and its chance function."""
+    split = [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t or "")), None] for t in texts]
+    words = Counter(w for s, t in zip(split, training) if t for w in s)
+    pairs = Counter(p for s, t in zip(split, training) if t for p in zip([None, *s], s))
+    total = sum(words.values())
+
+    def worth_of(counts):
+        low = katz.discounted([sum(n == r for n in counts.values()) for r in range(1, katz.DISCOUNTED + 2)])
+        return lambda n: low[n] if n <= katz.DISCOUNTED else n - katz.LEAST
+
+    word_worth, pair_worth = worth_of(words), worth_of(pairs)
+    new = sum(n - word_worth(n) for n in words.values())
+    followers = {}
+    for u, v in pairs:
+        followers.setdefault(u, []).append(v)
+
+    def single(v):
+        return (word_worth(words[v]) if words[v] else new) / total
+
+    @functools.cache
+    def weight(u):
+        freed = sum(pairs[u, v] - pair_worth(pairs[u, v]) for v in followers[u])
+        return freed / words[u] / (1 - sum(map(single, followers[u])))
+
+    def chance(u, v):
+        if pairs[u, v]:
+            return pair_worth(pairs[u, v]) / words[u]
+        return single(v) * (weight(u) if words[u] else 1)
+
+    base = total + 0.1 * (len(words) + 1)
+    rows = [(len(s), sum(words[w] > 0 for w in s), sum(math.log10((words[w] + 0.1) / base) for w in s),
+             sum(math.log10(chance(u, v)) for u, v in zip([None, *s], s))) for s in split]
+    return rows, chance, words
+
+
+@pytest.mark.parametrize("word_share, pair_share, bucket", [(0, 0, 1000), (2e-4, 1e-3, 500), (2, 2, 5000)])
+def test_backoff_model_is_that_of_plain_counts(spark, odd_texts, word_share, pair_share, bucket):
+    rng = random.Random(8)
+    rare = [" ".join(rng.choice(PROSE) + str(int(rng.paretovariate(0.7))) for _ in range(40)) for _ in range(60)]
+    texts = [*odd_texts, *enumerate(rare, 100), (201, "only here " * 50), (205, "dog fox " * 50)]
+    held_out = [i is not None and i % 4 == 1 for i, _ in texts]
+    want, chance, words = plain_backoff([t for _, t in texts], [not h for h in held_out])
+    found = katz.score(documents(spark, texts), F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True)),
+                       word_share, pair_share, bucket).collect()
+    assert {r.train_tokens for r in found} == {sum(words.values())}
+    got = sorted((str(r.doc_id), r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
+    for row, plain in zip(got, sorted((str(i), *w) for (i, _), w in zip(texts, want)), strict=True):
+        assert row[:3] == plain[:3] and row[3:] == pytest.approx(plain[3:])
+    for context in (None, "dog", "word"):
+        assert sum(chance(context, w) for w in [*words, "never seen"]) == pytest.approx(1)
+
 
 
 def test_classifiers_on_held_out_documents(spark, medium):
@@ -188,7 +227,8 @@ def test_empty_tables(spark, odd_texts):
     assert decontamination.remove_leaks(odd, items).count() == len(odd_texts)
     assert simhash.drop_copies(none).count() == 0
     assert topk.top_matches(vectors, vectors).count() == 0
-    assert katz.score(odd, *katz.learn(none)).count() == len(odd_texts)
+    assert katz.score(odd, F.lit(False)).count() == len(odd_texts)
+    assert katz.score(none, F.lit(True)).count() == 0
     for learn, score in ((toxicity.learn_toxicity, toxicity.score_toxicity), (quality.learn_quality, quality.score_quality)):
         assert score(odd, learn(none, labels)).where(F.col("score").between(0, 1)).count() == len(odd_texts)
     unknown = language_id.identify(odd, language_id.learn_languages(none))
