@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -31,7 +32,7 @@ from marquee.session import cut_lineage, work_dir
 #: From these shares of all tokens on, words and pairs are known to every task.
 WORD_SHARE, PAIR_SHARE = 2.5e-7, 3e-6
 #: Tokens that a bucket of the other pairs is made for.
-BUCKET = 4_000_000
+BUCKET = 2_000_000
 #: Counts up to this one are discounted after Good and Turing; every count gives up LEAST or more.
 DISCOUNTED, LEAST = 5, 0.01
 #: The token that ends each text, in the place of a word's hash.
@@ -102,7 +103,7 @@ class Vocabulary(NamedTuple):
     freed: float
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        kinds, back = np.unique(hashes, return_inverse=True)
+        back, kinds = pd.factorize(hashes)
         place = _find(self.frequent.keys, kinds)
         return np.where(place >= 0, place, -1 - (kinds >> np.uint64(1)).view(np.int64))[back]
 
@@ -129,7 +130,7 @@ def _count(docs: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFram
 
         def merged() -> pa.RecordBatch:
             keys, *counts = (np.concatenate(x) for x in zip(*parts))
-            found, back = np.unique(keys, return_inverse=True)
+            back, found = pd.factorize(keys)
             sums = [np.bincount(back, n, len(found)).astype(np.int64) for n in counts]
             parts.clear()
             return pa.RecordBatch.from_arrays([*map(pa.array, (found, *sums))], ["key", "n", "everywhere"])
@@ -138,8 +139,8 @@ def _count(docs: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFram
             text = tokens(batch.column("text"))
             keys = keys_of(text).view(np.int64)
             training = np.repeat(batch.column("training").to_numpy(zero_copy_only=False), text.size)
-            found, back, everywhere = np.unique(keys, return_inverse=True, return_counts=True)
-            parts.append((found, np.bincount(back, training, len(found)), everywhere))
+            back, found = pd.factorize(keys)
+            parts.append((found, np.bincount(back, training, len(found)), np.bincount(back, minlength=len(found))))
             if sum(len(part[0]) for part in parts) > _MERGED:
                 yield merged()
         if parts:
