@@ -33,7 +33,9 @@ def find_components(links: DataFrame) -> DataFrame:
                           .union(below.where("parent != root").select("parent", "root"))
                           .toDF("child", "parent").distinct())
         edges = new
-        inner = edges.select(F.col("child").alias("parent")).distinct()
-        if edges.join(inner, "parent", "left_semi").isEmpty():
+        # A star has no parent that is itself a child, and no child that hangs under two parents.
+        children = edges.groupBy("child").agg(F.count("parent").alias("parents"))
+        inner = children.select(F.col("child").alias("parent"))
+        if children.where("parents > 1").isEmpty() and edges.join(inner, "parent", "left_semi").isEmpty():
             roots = edges.select(F.col("parent").alias("node"), F.col("parent").alias("root")).distinct()
             return edges.toDF("node", "root").union(roots)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (byte_bpe, decontamination, katz, language_id, pii, quality, queries, secrets, simhash, topk,
                          toxicity)
+from marquee.llm.components import find_components
 
 DOCUMENT = "doc_id long, text string, lang string, score string, secrets int, fingerprint string, hit_words int"
 PROSE = "the quick brown fox jumps over the lazy dog while seven wizards watch from a quiet hill at noon".split()
@@ -136,6 +137,11 @@ def test_near_copies_are_linked_like_all_pairs(spark, odd_texts):
     assert len(kept) == len(set(group)) and all(r.fingerprint == "f" for r in kept)
 
 
+def test_a_node_between_two_stars_joins_them(spark):
+    chain = spark.createDataFrame([(1, 4), (4, 3), (3, 5), (5, 2)], "a long, b long")
+    assert sorted(map(tuple, find_components(chain).collect())) == [(node, 1) for node in range(1, 6)]
+
+
 def test_best_matches_are_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=12).round(2).tolist()) for i in range(300)]
