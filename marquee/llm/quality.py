@@ -1,6 +1,6 @@
 """Text quality, told by whether good or bad texts help more to compress a text.
 
-One zstandard dictionary is made of openings of good texts, another of bad ones.
+One zstandard dictionary is made of pieces of good texts, another of bad ones.
 The difference between a text's compressed sizes, in proportion to their sum,
 is turned into a chance by labelled texts.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from marquee.llm.batches import add_columns
@@ -20,13 +21,19 @@ THRESHOLD = 0.7
 #: Whole labelled texts of either kind that the classifier learns from, at most.
 TEXTS_PER_LABEL = 2000
 WINDOW, MIN_MATCH = 256, 4
-#: Bytes of a dictionary, and how much of it one text may fill.
-DICTIONARY, _SHARE = 60_000, 400
+#: Bytes of a dictionary, how much of it one text may fill, and in pieces of what size.
+DICTIONARY, _SHARE, _PIECE = 60_000, 400, 50
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    pieces = [text.encode()[:_SHARE] for text in texts[:DICTIONARY // _SHARE]]
-    return bytes(16) + b"\n".join(pieces)
+    """Pieces from any part of any text, picked by hash: one of each text, then a second one, and so on."""
+    drawn = []
+    for text in texts:
+        data = text.encode()
+        pieces = sorted((xxhash.xxh3_64_intdigest(piece), piece)
+                        for piece in (data[i:i + _PIECE] for i in range(0, len(data), _PIECE)))
+        drawn += [(turn, *piece) for turn, piece in enumerate(pieces[:_SHARE // _PIECE])]
+    return bytes(16) + b"\n".join(piece for _, _, piece in sorted(drawn))[:DICTIONARY]
 
 
 class QualityModel:

@@ -223,6 +223,17 @@ def test_classifiers_on_held_out_documents(spark, medium):
     assert toxic.where("predicted = 1 and toxic = 1").count() >= 0.6 * toxic.where("toxic = 1").count()
 
 
+def test_quality_is_learned_from_all_parts_of_a_text():
+    rng = random.Random(4)
+    noise = ["".join(rng.choices("bcdfgklmnprst", k=6)) for _ in PROSE]
+
+    def texts(words):
+        return [" ".join(rng.choices(PROSE, k=120) + rng.choices(words, k=200)) for _ in range(60)]
+
+    model = quality.QualityModel([(t, k) for k, words in ((1, PROSE), (0, noise)) for t in texts(words)], {0: 60, 1: 60})
+    assert model.measure(texts(PROSE)).min() > model.measure(texts(noise)).max()
+
+
 def test_empty_tables(spark, odd_texts):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, label int")
