@@ -12,13 +12,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[t
     """(text, label) of up to ``per_label`` whole documents of each label, the same ones each time.
 
     labels has doc_id and label; null labels and null or empty texts are left
-    out, and of repeated rows one counts. The ids are picked first, by a hash,
-    so only the chosen texts are moved.
+    out, and of repeated rows one counts, before any are picked. The ids are
+    picked first, by a hash, so only the chosen texts are moved.
     """
+    filled = docs.where("text != ''").select("doc_id").distinct()
+    labels = (labels.where("label is not null and doc_id is not null")
+              .groupBy("doc_id").agg(F.min("label").alias("label")).join(filled, "doc_id", "left_semi"))
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.select("doc_id", "label").where("label is not null and doc_id is not null")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-              .dropDuplicates(["doc_id"]).select("doc_id", "label"))
+    chosen = (labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+              .select("doc_id", "label"))
     rows = (docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
             .dropDuplicates(["doc_id"]).select("doc_id", "text", "label").collect())
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: r.doc_id)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.llm import (byte_bpe, decontamination, katz, language_id, pii, quality, queries, secrets, simhash, topk,
                          toxicity)
 from marquee.llm.components import find_components
+from marquee.llm.samples import labelled_texts
 
 DOCUMENT = "doc_id long, text string, lang string, score string, secrets int, fingerprint string, hit_words int"
 PROSE = "the quick brown fox jumps over the lazy dog while seven wizards watch from a quiet hill at noon".split()
@@ -223,6 +224,13 @@ def test_classifiers_on_held_out_documents(spark, medium):
     assert toxic.where("predicted = 1 and toxic = 1").count() >= 0.6 * toxic.where("toxic = 1").count()
 
 
+def test_repeated_ids_and_empty_texts_take_no_place_in_a_sample(spark):
+    docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), *((i, "" if i % 2 else None) for i in range(10, 60))])
+    labels = spark.createDataFrame([*[(1, 0)] * 50, (2, 0), (3, 0), *((i, 0) for i in range(10, 60))],
+                                   "doc_id long, label int")
+    assert labelled_texts(docs, labels, 3) == [("a", 0), ("b", 0), ("c", 0)]
+
+
 def test_quality_is_learned_from_all_parts_of_a_text():
     rng = random.Random(4)
     noise = ["".join(rng.choices("bcdfgklmnprst", k=6)) for _ in PROSE]
