@@ -29,8 +29,6 @@ _LEAST_SEEN = 8
 #: Bytes rarer than this in the sample share one symbol.
 _LEAST_SHARE = 1e-6
 UNDETERMINED = "und"
-#: A text whose shortest code takes this many bits a byte is not in a known language.
-RAW_BITS = 8.0
 _FIELDS = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -133,6 +131,6 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts that have no letter or that no known language codes shorter than raw bytes."""
-    fits = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < RAW_BITS)
-    return identify(packed(docs, "text"), model, ["document"]).where(fits).select("document.*")
+    """``docs`` without those whose language is ``und``."""
+    known = F.col("lang_pred") != UNDETERMINED
+    return identify(packed(docs, "text"), model, ["document"]).where(known).select("document.*")

@@ -242,6 +242,13 @@ def test_quality_is_learned_from_all_parts_of_a_text():
     assert model.measure(texts(PROSE)).min() > model.measure(texts(noise)).max()
 
 
+def test_texts_unlike_the_sample_keep_their_place(spark, medium):
+    model = language_id.learn_languages(queries.read_table(spark, medium, "documents"))
+    code = "for(i=0;i<N;++i){a[i]^=(b[i]<<3)|0x7F;} if(!p->q[k]){*r=~z&1;}"
+    docs = documents(spark, [(1, code), (2, "Zażółć gęślą jaźń, pchnąć w tę łódź jeża"), (3, "12 + 34"), (4, None)])
+    assert sorted(r.doc_id for r in language_id.keep_identified(docs, model).collect()) == [1, 2]
+
+
 def test_empty_tables(spark, odd_texts):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, label int")
