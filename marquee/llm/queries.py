@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (byte_bpe, decontamination, katz, language_id, pii, quality, secrets,
-                         simhash, topk, toxicity)
+                         sharding, simhash, token_alignment, topk, toxicity)
+
+#: Shards that the documents are dealt to.
+SHARDS = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +111,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector whose id is divisible by 100: the ten others with the highest inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return topk.top_matches(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers overlap, and how common its links are in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_alignment.align(docs, keep=["doc_id"], groups=digest).documents
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its shard and its place there, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    tree = sharding.even_tree(SHARDS)
+    grown = sharding.shard_of(F.col("doc_id"), sharding.with_new_shard(tree, SHARDS))
+    found = sharding.number_slots(sharding.deal(docs, tree).withColumn("grown_shard", grown))
+    return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
