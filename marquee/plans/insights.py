@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators import accounts
 from marquee.operators.graph import user_components
 from marquee.operators.ids import assign_ids
+from marquee.operators.together import favored_together
 from marquee.session import cut_lineage
 from marquee.sources.tables import read_requests, read_table
 
@@ -73,6 +74,22 @@ def approx_heavy_attempt_usernames(spark: SparkSession, base: str,
         "username", F.col("n").cast("double").alias("approx_attempts"))
 
 
+def movies_favored_together(spark: SparkSession, base: str) -> DataFrame:
+    """For each movie, the five others that most of its fans also favor."""
+    return favored_together(accounts.links_with_favorites(read_table(spark, base, "user_favorite"),
+                                                          read_table(spark, base, "favorite_list")))
+
+
+MOVIES_FAVORED_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT u.user_id, f.api_id FROM user_favorite u JOIN favorite_list f USING (favorite_id)),
+p AS (SELECT a.api_id, b.api_id AS other_api_id, count(*) AS users
+      FROM l a JOIN l b ON b.user_id = a.user_id AND b.api_id <> a.api_id GROUP BY 1, 2),
+r AS (SELECT api_id, row_number() OVER (PARTITION BY api_id ORDER BY users DESC, other_api_id)::INTEGER AS rank,
+             other_api_id, users FROM p)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+
 def movie_recommendations(spark: SparkSession, base: str, k: int = 10, rank: int = 4,
                           iterations: int = 10, seed: int = 7) -> DataFrame:
     """Top ``k`` movies per user, among movies the user has not favored, from an

@@ -97,12 +97,19 @@ REQUEST_BODIES = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+LOGIN_SOURCES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("device", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "app_users": APP_USERS,
     "favorite_list": FAVORITE_LIST,
     "user_favorite": USER_FAVORITE,
     "movie_likes": MOVIE_LIKES,
     "login_attempts": LOGIN_ATTEMPTS,
+    "login_sources": LOGIN_SOURCES,
     "admin_requests": ADMIN_REQUESTS,
     "favorite_requests": FAVORITE_REQUESTS,
     "signup_requests": SIGNUP_REQUESTS,

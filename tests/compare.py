@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["app_users", "favorite_list", "user_favorite", "movie_likes", "login_attempts",
           "admin_requests", "favorite_requests", "signup_requests", "export_records",
-          "request_bodies"]
+          "request_bodies", "login_sources"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 from table_folders import DATA_ROOT, scale_dir
-from marquee.plans import accounts, audit, changes, favorites, logins
+from marquee.plans import accounts, activity, attacks, audit, changes, favorites, insights, logins
 
 CASES = [
     ("list_users", accounts.list_users, accounts.LIST_USERS_SQL),
@@ -44,6 +44,9 @@ CASES = [
     ("lockout_final_counts", logins.lockout_final_counts, logins.LOCKOUT_FINAL_COUNTS_SQL),
     ("login_outcome_totals", logins.login_outcome_totals, logins.LOGIN_OUTCOME_TOTALS_SQL),
     ("late_login_attempts", logins.late_login_attempts, logins.LATE_LOGIN_ATTEMPTS_SQL),
+    ("attack_sources", attacks.attack_sources, attacks.ATTACK_SOURCES_SQL),
+    ("daily_active_accounts", activity.daily_active_accounts, activity.DAILY_ACTIVE_ACCOUNTS_SQL),
+    ("movies_favored_together", insights.movies_favored_together, insights.MOVIES_FAVORED_TOGETHER_SQL),
     ("validate_favorite_requests", changes.validate_favorite_requests,
      changes.VALIDATE_FAVORITE_REQUESTS_SQL),
     ("favorite_request_outcome_totals", changes.favorite_request_outcome_totals,
@@ -69,3 +72,13 @@ def test_late_attempts_with_hot_names_split(spark, tuning):
     from marquee.plans.logins import LATE_LOGIN_ATTEMPTS_SQL, late_login_attempts
     base = scale_dir("0.001")
     assert_same(late_login_attempts(spark, base, **tuning), base, LATE_LOGIN_ATTEMPTS_SQL)
+
+
+@pytest.mark.parametrize("wide", [1, 6])
+def test_movies_favored_together_by_users_with_long_lists(spark, monkeypatch, wide):
+    from marquee.operators import accounts as shaping, together
+    from marquee.sources.tables import read_table
+    monkeypatch.setattr(together, "_BLOCK", 50)
+    base = scale_dir("0.001")
+    likes = shaping.links_with_favorites(read_table(spark, base, "user_favorite"), read_table(spark, base, "favorite_list"))
+    assert_same(together.favored_together(likes, wide=wide), base, insights.MOVIES_FAVORED_TOGETHER_SQL)
