@@ -17,7 +17,7 @@ from marquee.functions import roles
 from marquee.functions.validation import (blank, breaks_column_rule, favorites_items_bad,
                                           violations)
 from marquee.operators.admission import admit
-from marquee.operators.ids import assign_ids, max_id
+from marquee.operators.ids import assign_ids
 
 SIGNUP_TEXT_COLUMNS = ["first_name", "last_name", "username", "password", "email"]
 FAVORITE_TEXT_COLUMNS = ["movie_name", "api_id"]
@@ -42,21 +42,19 @@ def signup_outcomes(signups: DataFrame, users: DataFrame) -> DataFrame:
                     .when(F.col("admitted"), "admitted").otherwise("duplicate_key").alias("outcome")))
 
 
-def register_users(signups: DataFrame, users: DataFrame, favorites: DataFrame) -> Registration:
-    """Admit signups, give them ids, force role ``BASIC_USER`` and count 0, and turn
-    each nested favorite into a new favorite linked to the new user."""
+def register_users(signups: DataFrame, users: DataFrame, last_user_id: int, last_favorite_id: int) -> Registration:
+    """Admit signups, give them ids after the last ones issued, force role ``BASIC_USER`` and
+    count 0, and turn each nested favorite into a new favorite linked to the new user."""
     outcomes = signup_outcomes(signups, users)
     admitted = signups.join(outcomes.filter(F.col("outcome") == "admitted").select("seq"), "seq")
-    user_start = max_id(users, "user_id")
-    numbered = assign_ids(admitted, ["seq"], user_start, "user_id")
+    numbered = assign_ids(admitted, ["seq"], last_user_id, "user_id")
     new_users = numbered.select(
         "user_id", "first_name", "last_name", "username", "password",
         F.lit(0).cast("int").alias("fail_time"), "email",
         F.lit(roles.BASIC_USER).cast("int").alias("role"))
 
     items = numbered.select("seq", "user_id", F.posexplode("favorites").alias("pos", "item"))
-    fav_start = max_id(favorites, "favorite_id")
-    items = assign_ids(items, ["seq", "pos"], fav_start, "favorite_id")
+    items = assign_ids(items, ["seq", "pos"], last_favorite_id, "favorite_id")
     new_favorites = items.select("favorite_id", F.col("item.movie_name").alias("movie_name"),
                                  F.col("item.api_id").alias("api_id"))
     new_links = items.select("user_id", "favorite_id")
@@ -70,7 +68,7 @@ def register_users(signups: DataFrame, users: DataFrame, favorites: DataFrame) -
     return Registration(out, new_users, new_favorites, new_links)
 
 
-def add_favorites(requests: DataFrame, users: DataFrame, favorites: DataFrame,
+def add_favorites(requests: DataFrame, users: DataFrame, last_favorite_id: int,
                   atomic: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Store requested movies as new favorites and link them to their users.
 
@@ -95,8 +93,7 @@ def add_favorites(requests: DataFrame, users: DataFrame, favorites: DataFrame,
                    .otherwise("orphaned"))
         stored_if = F.col("outcome") != "invalid"
     r = r.withColumn("outcome", outcome)
-    stored = assign_ids(r.filter(stored_if), ["seq"], max_id(favorites, "favorite_id"),
-                        "favorite_id")
+    stored = assign_ids(r.filter(stored_if), ["seq"], last_favorite_id, "favorite_id")
     new_favorites = stored.select("favorite_id", "movie_name", "api_id")
     new_links = stored.filter(F.col("outcome") == "linked").select("user_id", "favorite_id")
     outcomes = r.join(stored.select("seq", "favorite_id"), "seq", "left").select(

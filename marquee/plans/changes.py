@@ -2,9 +2,10 @@
 deletes and like-count inserts, plus their validation and outcome totals.
 
 A changing query writes every table it touches under one new snapshot version
-(marked complete last) in ``out_root`` (a fresh folder under the shared
-checkpoint directory by default), and returns the per-request outcomes read
-back from that version.
+(marked complete last) in ``out_root``, and returns the per-request outcomes read
+back from that version. Later runs with the same ``out_root`` start from what
+earlier ones left there, and never issue an id twice, not even that of a deleted
+row. By default each run has a fresh folder under the shared checkpoint directory.
 """
 
 from __future__ import annotations
@@ -17,35 +18,27 @@ from marquee.functions.validation import (breaks_column_rule, favorite_request_v
                                           violations)
 from marquee.operators import mutations
 from marquee.operators.admission import admit
-from marquee.operators.ids import assign_ids, max_id
-from marquee.session import work_dir
-from marquee.sources import snapshots
+from marquee.operators.ids import assign_ids
+from marquee.session import cut_lineage
+from marquee.sources.store import Store
 from marquee.sources.tables import read_requests, read_table
 
 
-def _commit(spark: SparkSession, job: str, out_root: str | None,
-            tables: dict[str, DataFrame], result: str) -> DataFrame:
-    root = out_root or work_dir(spark, job)
-    path = snapshots.write_version(spark, root, tables)
-    return spark.read.parquet(f"{path}/{result}")
-
-
 # -- signups ---------------------------------------------------------------
 
 def register_requests(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Register accounts from signups: validate, admit free usernames and emails,
     assign ids, force role and count, and save nested favorites with links."""
-    users = read_table(spark, base, "app_users")
-    favorites = read_table(spark, base, "favorite_list")
-    links = read_table(spark, base, "user_favorite")
+    store = Store(spark, "register", out_root, base)
+    users, favorites, links = (store.table(t) for t in ("app_users", "favorite_list", "user_favorite"))
     signups = read_requests(spark, base, "signup_requests")
-    reg = mutations.register_users(signups, users, favorites)
-    return _commit(spark, "register", out_root, {
+    reg = mutations.register_users(signups, users, store.highest_id("app_users"), store.highest_id("favorite_list"))
+    return store.commit({
         "outcomes": reg.outcomes,
         "app_users": users.unionByName(reg.new_users),
         "favorite_list": favorites.unionByName(reg.new_favorites),
         "user_favorite": links.unionByName(reg.new_links),
-    }, "outcomes")
+    })
 
 
 def admit_unique_users(spark: SparkSession, base: str) -> DataFrame:
@@ -83,30 +76,28 @@ def check_columns(spark: SparkSession, base: str) -> DataFrame:
 def addlist_requests(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """The add-favorite route: store each valid request as a new favorite; link it
     when the user exists, else leave it orphaned."""
-    users = read_table(spark, base, "app_users")
-    favorites = read_table(spark, base, "favorite_list")
-    links = read_table(spark, base, "user_favorite")
+    store = Store(spark, "addlist", out_root, base)
+    users, favorites, links = (store.table(t) for t in ("app_users", "favorite_list", "user_favorite"))
     reqs = read_requests(spark, base, "favorite_requests")
-    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users, favorites)
-    return _commit(spark, "addlist", out_root, {
+    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users, store.highest_id("favorite_list"))
+    return store.commit({
         "outcomes": outcomes,
         "favorite_list": favorites.unionByName(new_favs),
         "user_favorite": links.unionByName(new_links),
-    }, "outcomes")
+    })
 
 
 def add_favorites_atomic(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Add favorites only for valid requests naming a stored user; no orphans."""
-    users = read_table(spark, base, "app_users")
-    favorites = read_table(spark, base, "favorite_list")
-    links = read_table(spark, base, "user_favorite")
+    store = Store(spark, "addlist_atomic", out_root, base)
+    users, favorites, links = (store.table(t) for t in ("app_users", "favorite_list", "user_favorite"))
     reqs = read_requests(spark, base, "favorite_requests")
-    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users, favorites, atomic=True)
-    result = _commit(spark, "addlist_atomic", out_root, {
+    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users, store.highest_id("favorite_list"), atomic=True)
+    result = store.commit({
         "outcomes": outcomes,
         "favorite_list": favorites.unionByName(new_favs),
         "user_favorite": links.unionByName(new_links),
-    }, "outcomes")
+    })
     return result.select("seq", "outcome", "favorite_id")
 
 
@@ -184,11 +175,10 @@ FROM admin_requests
 
 def unblock_requests(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """The unblock route over a snapshot: admins reset a named user's count to 0."""
-    users = read_table(spark, base, "app_users")
+    store = Store(spark, "unblock", out_root, base)
     admin = read_requests(spark, base, "admin_requests").filter(F.col("route") == "/unblock")
-    outcomes, new_users = mutations.unblock_users(admin, users)
-    return _commit(spark, "unblock", out_root,
-                   {"outcomes": outcomes, "app_users": new_users}, "outcomes")
+    outcomes, new_users = mutations.unblock_users(admin, store.table("app_users"))
+    return store.commit({"outcomes": outcomes, "app_users": new_users})
 
 
 UNBLOCK_REQUESTS_SQL = """
@@ -206,14 +196,12 @@ FROM r LEFT JOIN app_users u ON u.username = r.username
 def delete_requests(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """The delete route: admins delete named users, their links, and the favorites
     no remaining user links to."""
-    users = read_table(spark, base, "app_users")
-    links = read_table(spark, base, "user_favorite")
-    favorites = read_table(spark, base, "favorite_list")
+    store = Store(spark, "delete", out_root, base)
+    users, links, favorites = (store.table(t) for t in ("app_users", "user_favorite", "favorite_list"))
     deletes = read_requests(spark, base, "admin_requests").filter(F.col("route") == "/delete")
     outcomes, new_users, new_links, new_favs = mutations.delete_users(deletes, users, links, favorites)
-    return _commit(spark, "delete", out_root, {
-        "outcomes": outcomes, "app_users": new_users, "user_favorite": new_links,
-        "favorite_list": new_favs}, "outcomes")
+    return store.commit({"outcomes": outcomes, "app_users": new_users, "user_favorite": new_links,
+                         "favorite_list": new_favs})
 
 
 DELETE_REQUESTS_SQL = """
@@ -282,19 +270,54 @@ def insert_movie_likes(spark: SparkSession, likes: DataFrame, offered: DataFrame
     """Append offered like-count rows (source_id, title, likes) to ``likes`` under new
     ids, in source_id order, after checking the title; no de-duplication.
 
-    Stored rows get max(movie_id) + their rank among stored rows; the new table
-    is written as a new version and the outcomes are returned.
+    Stored rows get the highest movie_id ever issued + their rank among stored rows;
+    the new table is written as a new version and the outcomes are returned.
     """
+    store = Store(spark, "movie_likes", out_root)
     checked = offered.withColumn("_invalid", breaks_column_rule(F.col("title")))
     stored = assign_ids(checked.filter(~F.col("_invalid")), ["source_id"],
-                        max_id(likes, "movie_id"), "new_id")
+                        store.highest_id("movie_likes", likes), "new_id")
     outcomes = (checked.join(stored.select("source_id", "new_id"), "source_id", "left")
                 .select("source_id",
                         F.when(F.col("_invalid"), "invalid").otherwise("stored").alias("outcome"),
                         "new_id"))
     appended = stored.select(F.col("new_id").alias("movie_id"), "title", "likes")
-    return _commit(spark, "movie_likes", out_root, {
-        "outcomes": outcomes, "movie_likes": likes.unionByName(appended)}, "outcomes")
+    return store.commit({"outcomes": outcomes, "movie_likes": likes.unionByName(appended)})
+
+
+def refresh_movie_likes(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Set every stored like count to the number of users who favor that exact title, and add missing titles.
+
+    Stored rows keep their ids, repeated titles all take the same number, and a
+    title that nobody favors gets 0. A new title gets one row with an id above
+    all ever issued, in the order of titles. Returns one row per title: its likes,
+    how many rows it had, and how many of those changed (a null count always did).
+    """
+    store = Store(spark, "refresh_likes", out_root, base)
+    stored = store.table("movie_likes")
+    per_title = cut_lineage(
+        read_table(spark, base, "user_favorite").join(read_table(spark, base, "favorite_list"), "favorite_id")
+        .groupBy(F.col("movie_name").alias("title")).agg(F.count_distinct("user_id").alias("now")))
+    updated = (stored.join(per_title, "title", "left")
+               .select("movie_id", "title", F.coalesce("now", F.lit(0)).alias("likes"), F.col("likes").alias("before")))
+    missing = per_title.join(stored, "title", "left_anti")
+    new = assign_ids(missing, ["title"], store.highest_id("movie_likes"), "movie_id").select(
+        "movie_id", "title", F.col("now").alias("likes"))
+    changes = (updated.withColumn("stored", F.lit(1))
+               .unionByName(new.withColumn("before", F.lit(None).cast("bigint")).withColumn("stored", F.lit(0)))
+               .groupBy("title").agg(
+                   F.max("likes").alias("likes"), F.sum("stored").alias("stored_rows"),
+                   F.count_if((F.col("stored") == 1) & ~F.col("before").eqNullSafe(F.col("likes"))).alias("changed_rows")))
+    return store.commit({"movie_likes": updated.drop("before").unionByName(new), "changes": changes}, "changes")
+
+
+REFRESH_MOVIE_LIKES_SQL = """
+WITH n AS (SELECT f.movie_name AS title, count(DISTINCT l.user_id) AS likes
+           FROM user_favorite l JOIN favorite_list f USING (favorite_id) GROUP BY 1)
+SELECT coalesce(m.title, n.title) AS title, coalesce(any_value(n.likes), 0) AS likes, count(m.movie_id) AS stored_rows,
+       count(*) FILTER (WHERE m.movie_id IS NOT NULL AND m.likes IS DISTINCT FROM coalesce(n.likes, 0)) AS changed_rows
+FROM movie_likes m FULL JOIN n ON n.title = m.title GROUP BY 1
+"""
 
 
 # Sequential admission as a recursive walk in seq order, carrying the taken keys.

@@ -8,7 +8,10 @@ trace, and a version is never overwritten in place.
 Layout::
 
     <root>/v=<id>/<table>/part-*.parquet
-    <root>/_versions/part-*.parquet      (version, path, high_water, committed_at)
+    <root>/_versions/part-*.parquet      (version, path, high_water, committed_at, tables, issued)
+
+A version holds the tables that its change wrote; ``issued`` has the highest id
+ever given out in each of them, so that the id of a deleted row never returns.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("high_water", T.LongType()),
     T.StructField("committed_at", T.LongType()),
+    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("issued", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
@@ -41,13 +46,13 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     path = f"{root}/v={version}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    mark_complete(spark, root, version, path, high_water)
+    mark_complete(spark, root, version, path, high_water, list(tables))
     return path
 
 
-def mark_complete(spark: SparkSession, root: str, version: str, path: str,
-                  high_water: int | None) -> None:
-    row = [(version, path, high_water, time.time_ns())]
+def mark_complete(spark: SparkSession, root: str, version: str, path: str, high_water: int | None,
+                  tables: list[str] | None = None, issued: dict[str, int] | None = None) -> None:
+    row = [(version, path, high_water, time.time_ns(), tables, issued)]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_versions")
 

@@ -15,6 +15,9 @@ from marquee.sinks import tsv
 
 USERS = [(1, "A", "B", "ann", "pw", 5, "ann@x", 2), (2, "C", "D", "bob", "pb", 0, "bob@x", 2)]
 
+#: The highest user and favorite ids issued so far.
+LAST_IDS = (2, 10)
+
 
 def users_df(spark):
     return spark.createDataFrame(USERS, schemas.APP_USERS)
@@ -52,8 +55,7 @@ def test_registration_forces_role_and_count(spark):
     signups = spark.createDataFrame(
         [(7, "N", "M", "cat", "pc", 9, "cat@x", 0, [("Up", "tt1"), ("Up", "tt1")], None)],
         schemas.TABLES["signup_requests"])
-    favs = spark.createDataFrame([(10, "Old", "tt0")], schemas.FAVORITE_LIST)
-    reg = mutations.register_users(signups, users_df(spark), favs)
+    reg = mutations.register_users(signups, users_df(spark), *LAST_IDS)
     (user,) = reg.new_users.collect()
     assert (user.user_id, user.role, user.fail_time) == (3, 2, 0)
     assert sorted(r.favorite_id for r in reg.new_favorites.collect()) == [11, 12]
@@ -61,13 +63,12 @@ def test_registration_forces_role_and_count(spark):
 
 
 def test_adds_same_movie_twice_and_unknown_users(spark):
-    favs = spark.createDataFrame([(10, "Old", "tt0")], schemas.FAVORITE_LIST)
     reqs = spark.createDataFrame([(1, "Up", "tt1", 1, None), (2, "Up", "tt1", 1, None), (3, "Up", "tt1", 99, None)],
                                  schemas.TABLES["favorite_requests"])
-    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users_df(spark), favs)
+    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users_df(spark), LAST_IDS[1])
     assert {r.seq: r.outcome for r in outcomes.collect()} == {1: "linked", 2: "linked", 3: "orphaned"}
     assert new_favs.count() == 3 and new_links.count() == 2
-    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users_df(spark), favs, atomic=True)
+    outcomes, new_favs, new_links = mutations.add_favorites(reqs, users_df(spark), LAST_IDS[1], atomic=True)
     assert {r.seq: r.outcome for r in outcomes.collect()} == {1: "linked", 2: "linked", 3: "unknown_user"}
     assert new_favs.count() == 2 and new_links.count() == 2
 

@@ -47,6 +47,7 @@ CASES = [
     ("attack_sources", attacks.attack_sources, attacks.ATTACK_SOURCES_SQL),
     ("daily_active_accounts", activity.daily_active_accounts, activity.DAILY_ACTIVE_ACCOUNTS_SQL),
     ("movies_favored_together", insights.movies_favored_together, insights.MOVIES_FAVORED_TOGETHER_SQL),
+    ("refresh_movie_likes", changes.refresh_movie_likes, changes.REFRESH_MOVIE_LIKES_SQL),
     ("validate_favorite_requests", changes.validate_favorite_requests,
      changes.VALIDATE_FAVORITE_REQUESTS_SQL),
     ("favorite_request_outcome_totals", changes.favorite_request_outcome_totals,
