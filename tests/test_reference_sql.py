@@ -67,7 +67,7 @@ def test_query_matches_reference_sql(spark, base, name, query, sql):
     assert_same(query(spark, base), base, sql)
 
 
-@pytest.mark.parametrize("tuning", [{"hot_threshold": 50, "chunk_rows": 7, "bucket_us": 1_000_000},
+@pytest.mark.parametrize("tuning", [{"hot_threshold": 50, "chunk_rows": 7},
                                     {"hot_threshold": 1, "chunk_rows": 1}])
 def test_late_attempts_with_hot_names_split(spark, tuning):
     from marquee.plans.logins import LATE_LOGIN_ATTEMPTS_SQL, late_login_attempts
