@@ -26,8 +26,9 @@ BLOCK, QUERIES = 4096, 1024
 LEVELS, _ROUNDS = 256, 4
 #: So few possible members end a search, as a multiple of the rows asked for.
 _FEW = 10
-#: Larger components could give scores that don't fit in 64 bits.
-_LARGEST = 2.0**24 / SCALE
+#: With components from here on, sums may not fit in 64 bits.
+_WIDE = 2.0**24
+_MOST = 2**63 - 1
 
 _PACKED = "part int, width int, ids array<long>, values binary"
 
@@ -38,7 +39,7 @@ def _pack(table: pa.Table) -> pa.Table:
     lists = table.column("embedding").combine_chunks()
     sizes = lists.value_lengths().to_numpy()
     width = int(sizes.max())
-    values = np.zeros((len(lists), width), np.int64)
+    values = np.zeros((len(lists), width))
     values[np.arange(width) < sizes[:, None]] = np.floor(SCALE * lists.flatten().to_numpy().astype(np.float64))
     return pa.table({"part": pa.array([table.column("part")[0].as_py()], pa.int32()),
                      "width": pa.array([width], pa.int32()),
@@ -105,22 +106,44 @@ class ImpactIndex:
 
 
 def _matrix(ids: list[int], values: bytes, width: int, wanted: int) -> np.ndarray:
-    matrix = np.frombuffer(values, np.int64).reshape(len(ids), width)
+    matrix = np.frombuffer(values).reshape(len(ids), width)
     return np.pad(matrix, ((0, 0), (0, wanted - width)))
 
 
+def _score_all(ids: np.ndarray, values: np.ndarray, weights: np.ndarray, own: int,
+               k: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ImpactIndex.search, with numbers of any size and without an index."""
+    others = np.flatnonzero(ids != own)
+    numbers = [int(w) for w in weights]
+    scores = [sum(int(v) * w for v, w in zip(row, numbers)) for row in values[others]]
+    best = sorted(range(len(others)), key=lambda i: (-scores[i], ids[others[i]]))[:k]
+    return ids[others[best]], np.array([max(-_MOST, min(_MOST, scores[i])) for i in best], np.int64)
+
+
+def _search_all(block: ImpactIndex | None, ids: np.ndarray, values: np.ndarray, small: np.ndarray,
+                weights: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best rows of a block, of which ``block`` indexes the ``small`` ones."""
+    if block is None or np.abs(weights).max(initial=0) >= _WIDE:
+        return _score_all(ids, values, weights, own, k)
+    found = block.search(weights.astype(np.int64), own, k)
+    if small.all():
+        return found
+    return tuple(map(np.concatenate, zip(found, _score_all(ids[~small], values[~small], weights, own, k))))
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k best rows for each query.
 
     Both inputs have vec_id and embedding. A component x counts as
     floor(1024 * x); vectors without an id, or null, or with a null, infinite or
-    NaN component, or one beyond 2**14, take no part. Rows that share the query's
+    NaN component take no part. A score beyond 64 bits is given as the largest
+    number of its sign. Rows that share the query's
     id are its own and don't count; other repeated rows do. Shorter vectors end in zeros.
     Ties go to the smaller vec_id.
     """
     spark = vectors.sparkSession
-    sound = ("vec_id is not null and size(embedding) > 0 and "
-             f"forall(embedding, x -> x is not null and not isnan(x) and abs(x) < {_LARGEST})")
+    sound = ("vec_id is not null and embedding is not null and "
+             "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
     index, blocks = _packed(vectors.select("vec_id", "embedding").where(sound), BLOCK)
     asked, _ = _packed(queries.select("vec_id", "embedding").where(sound), QUERIES)
     asked = asked.select(F.col("part").alias("batch"), F.col("width").alias("query_width"),
@@ -131,9 +154,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         for batch in batches:
             for row in batch.to_pylist():
                 width = max(row["width"], row["query_width"])
-                block = ImpactIndex(np.array(row["ids"]), _matrix(row["ids"], row["values"], row["width"], width))
+                ids, values = np.array(row["ids"]), _matrix(row["ids"], row["values"], row["width"], width)
                 weights = _matrix(row["query_ids"], row["query_values"], row["query_width"], width)
-                found = [block.search(w, own, k) for w, own in zip(weights, row["query_ids"])]
+                # Vectors with very large components are rare; they are scored one by one, beside the index.
+                small = np.abs(values).max(axis=1, initial=0) < _WIDE
+                block = ImpactIndex(ids[small], values[small].astype(np.int64)) if small.any() else None
+                found = [_search_all(block, ids, values, small, w, own, k) for w, own in zip(weights, row["query_ids"])]
                 sizes = [len(ids) for ids, _ in found]
                 places = np.repeat(np.arange(len(found)), sizes)
                 yield pa.RecordBatch.from_arrays(

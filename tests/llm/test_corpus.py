@@ -147,15 +147,19 @@ def test_best_matches_are_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=12).round(2).tolist()) for i in range(300)]
     vectors += [(300, None), (301, [1.0, None]), (302, [float("nan")] * 12), (303, []), (304, vectors[7][1]), (400, [0.0] * 12)]
+    vectors += [(305, [20_000.0] * 12), (306, [-3e7] + [0.5] * 11), (500, [1e6, -2.0]), (600, [])]
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
-    whole = {i: np.floor(1024 * np.array(v, np.float32).astype(float)).astype(int) for i, v in vectors
-             if v and None not in v and np.isfinite(v).all()}
+    whole = {i: np.floor(1024 * np.array(v + [0.0] * (12 - len(v)), np.float32).astype(float)).astype(int)
+             for i, v in vectors if v is not None and None not in v and np.isfinite(v).all()}
     want = []
     for q in (i for i in whole if i % 100 == 0):
         ranked = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:10]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(ranked, 1)]
     got = topk.top_matches(table, table.where("vec_id % 100 = 0"))
     assert sorted(map(tuple, got.collect())) == sorted(want)
+    huge = spark.createDataFrame([(0, [3e38]), (1, [-3e38]), (2, [1.0])], "vec_id long, embedding array<float>")
+    scores = [r.score for r in topk.top_matches(huge, huge.where("vec_id = 0")).orderBy("rank").collect()]
+    assert scores == [2**63 - 1, 1 - 2**63]
 
 
 def plain_backoff(texts, training):
