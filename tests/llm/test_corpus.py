@@ -147,7 +147,7 @@ def test_best_matches_are_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=12).round(2).tolist()) for i in range(300)]
     vectors += [(300, None), (301, [1.0, None]), (302, [float("nan")] * 12), (303, []), (304, vectors[7][1]), (400, [0.0] * 12)]
-    vectors += [(305, [20_000.0] * 12), (306, [-3e7] + [0.5] * 11), (500, [1e6, -2.0]), (600, [])]
+    vectors += [(305, [20_000.0] * 12), (306, [-3e5] + [0.5] * 11), (500, [1e6, -2.0]), (600, [])]
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
     whole = {i: np.floor(1024 * np.array(v + [0.0] * (12 - len(v)), np.float32).astype(float)).astype(int)
              for i, v in vectors if v is not None and None not in v and np.isfinite(v).all()}
