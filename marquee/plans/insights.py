@@ -8,14 +8,13 @@ cheap as a sketch (heavy hitters after a partial count), it is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import accounts
 from marquee.operators.graph import user_components
-from marquee.operators.ids import assign_ids
+from marquee.operators.recommendations import recommend
 from marquee.operators.together import favored_together
-from marquee.session import cut_lineage
 from marquee.sources.tables import read_requests, read_table
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -90,57 +89,8 @@ SELECT * FROM r WHERE rank <= 5
 """
 
 
-def movie_recommendations(spark: SparkSession, base: str, k: int = 10, rank: int = 4,
-                          iterations: int = 10, seed: int = 7) -> DataFrame:
-    """Top ``k`` movies per user, among movies the user has not favored, from an
-    implicit-feedback ALS model trained on all users' favorites (the number of
-    favorites a user holds for a movie id is its strength)."""
+def movie_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top ``k`` movies per user, among movies the user has not favored, learned from all users' favorites."""
     flat = accounts.links_with_favorites(read_table(spark, base, "user_favorite"),
                                          read_table(spark, base, "favorite_list"))
-    pairs = flat.groupBy("user_id", "api_id").agg(F.count(F.lit(1)).cast("float").alias("strength"))
-    return recommend(pairs, k, rank, iterations, seed)
-
-
-def recommend(pairs: DataFrame, k: int = 10, rank: int = 4, iterations: int = 10,
-              seed: int = 7, alpha: float = 40.0, reg_param: float = 1.0) -> DataFrame:
-    """Top ``k`` movie ids per user, among those the user has not favored, from
-    ``pairs`` (user_id, api_id, strength). The defaults (a low rank with strong
-    regularization) scored best on held-out favorites: taste in this catalog is
-    mostly shared popularity.
-
-    Users and movie ids get dense integer indexes from ordered numbering.
-    A user holding ``h`` movies needs the top ``k + h`` scores so that ``k``
-    unfavored ones remain after removing its own. Scoring every user for ``k``
-    plus the largest ``h`` would let one heavy user inflate the work of all, so
-    users with ``h`` up to the 99th percentile are scored in one pass for ``k``
-    plus that percentile, and only the heavier ones get a second pass for ``k``
-    plus the largest ``h``. The exclusion is exact in both passes, without a cap.
-    """
-    from pyspark.ml.recommendation import ALS
-
-    users = assign_ids(pairs.select("user_id").distinct(), ["user_id"], -1, "u").select(
-        "user_id", F.col("u").cast("int").alias("u"))
-    items = assign_ids(pairs.select("api_id").distinct(), ["api_id"], -1, "i").select(
-        "api_id", F.col("i").cast("int").alias("i"))
-    train = pairs.join(users, "user_id").join(items, "api_id").select("u", "i", "strength")
-    train = cut_lineage(train)
-    held = train.groupBy("u").agg(F.count(F.lit(1)).alias("held"))
-    bounds = held.agg(F.percentile_approx("held", 0.99).alias("p99"),
-                      F.max("held").alias("widest")).first()
-    typical, widest = int(bounds["p99"] or 0), int(bounds["widest"] or 0)
-    als = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=rank,
-              maxIter=iterations, regParam=reg_param, alpha=alpha, seed=seed,
-              coldStartStrategy="drop", checkpointInterval=5)
-    model = als.fit(train)
-    heavy = held.filter(F.col("held") > typical).select("u")
-    light_recs = model.recommendForAllUsers(k + typical).join(heavy, "u", "left_anti")
-    recs = light_recs.unionByName(model.recommendForUserSubset(heavy, k + widest))
-    scored = recs.select("u", F.posexplode("recommendations").alias("pos", "r")).select(
-        "u", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
-    fresh = scored.join(train.select("u", "i"), ["u", "i"], "left_anti")
-    w = Window.partitionBy("u").orderBy(F.desc("score"), "i")
-    top = fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    out = (top.join(users, "u").join(items, "i")
-           .select("user_id", "api_id", F.col("rank").cast("int").alias("rank"),
-                   F.col("score").cast("double").alias("score")))
-    return out
+    return recommend(flat, k)
