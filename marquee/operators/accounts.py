@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import roles
-from marquee.functions.validation import credentials_valid
+from marquee.functions.validation import credentials_valid, identity_key
 
 PUBLIC_USER_COLUMNS = ["user_id", "first_name", "last_name", "username", "fail_time", "email", "role"]
 
@@ -103,3 +103,14 @@ def users_with_favorites(users: DataFrame, links: DataFrame, favorites: DataFram
     empty = F.array().cast(NESTED_FAVORITES_TYPE)
     return (users.join(nested, "user_id", "left")
             .withColumn("favorites", F.coalesce(F.col("favorites"), empty)))
+
+
+def duplicate_accounts(users: DataFrame) -> DataFrame:
+    """user_id and kept_id of each account to merge into an older one with the same email.
+
+    Emails are the same without outer white space and upper case; empty ones match nothing.
+    The account with the lowest id is kept.
+    """
+    keyed = users.select("user_id", identity_key(F.col("email")).alias("_key")).filter("_key != ''")
+    kept = keyed.groupBy("_key").agg(F.min("user_id").alias("kept_id"), F.count("user_id").alias("_n")).filter("_n > 1")
+    return keyed.join(kept, "_key").filter("user_id != kept_id").select("user_id", "kept_id")

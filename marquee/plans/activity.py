@@ -1,11 +1,12 @@
-"""How many accounts use the service."""
+"""How many accounts use the service, and which movies gain followers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.sources.tables import read_table
+from marquee.functions.validation import breaks_column_rule
+from marquee.sources.tables import read_requests, read_table
 
 
 def active_days(attempts: DataFrame, requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -71,3 +72,65 @@ SELECT x.day,
        (SELECT count(*) FROM firsts WHERE firsts.day = x.day) AS first_active
 FROM (SELECT DISTINCT day FROM d) x
 """
+
+
+def trending(requests: DataFrame, days: int = 7, top: int = 10) -> DataFrame:
+    """For each day the ``top`` movies that more users asked for in the last ``days`` days than in those before.
+
+    ``requests``: user_id, api_id, movie_name and day, one row for each request.
+    A user follows a movie from a request for ``days`` days, or until the next
+    request for it if that is earlier, so users count once in a period. These
+    stretches start and end at a few days; running sums between them give the
+    followers of every day, and the same sums, ``days`` later, the period before.
+    """
+    own = Window.partitionBy("user_id", "api_id").orderBy("day")
+    follows = (requests.select("user_id", "api_id", "day").distinct()
+               .withColumn("until", F.least(F.date_add("day", days), F.lead("day").over(own))))
+    steps = [F.struct(F.date_add(day, later).alias("day"), F.lit(now).alias("users"), F.lit(before).alias("users_before"))
+             for day, sign in (("day", 1), ("until", -1)) for later, now, before in ((0, sign, 0), (days, 0, sign))]
+    changes = (follows.select("api_id", F.explode(F.array(*steps)).alias("step")).groupBy("api_id", "step.day")
+               .agg(F.sum("step.users").alias("users"), F.sum("step.users_before").alias("users_before")))
+    so_far = Window.partitionBy("api_id").orderBy("day")
+    last = requests.agg(F.max("day").alias("last"))
+    levels = (changes.select("api_id", "day", F.lead("day").over(so_far).alias("next"),
+                             *(F.sum(c).over(so_far).alias(c) for c in ("users", "users_before")))
+              .where("users > users_before").join(F.broadcast(last))
+              .withColumn("end", F.least(F.date_sub("next", 1), "last")).where("day <= end"))
+    best = Window.partitionBy("day").orderBy(F.desc(F.col("users") - F.col("users_before")), "api_id")
+    winners = (levels.withColumn("day", F.explode(F.sequence("day", "end")))
+               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+               .select("day", "rank", "api_id", "users", "users_before"))
+    names = requests.groupBy("api_id", F.col("day").alias("asked"), "movie_name").agg(F.count("day").alias("n"))
+    titled = (winners.select("day", "api_id", F.explode(F.sequence(F.date_sub("day", days - 1), "day")).alias("asked"))
+              .join(names, ["api_id", "asked"]).groupBy("day", "api_id", "movie_name").agg(F.sum("n").alias("n"))
+              .groupBy("day", "api_id").agg(F.min(F.struct(-F.col("n"), F.col("movie_name"))).alias("best")))
+    return winners.join(titled, ["day", "api_id"]).select(
+        "day", "rank", "api_id", F.col("best.movie_name").alias("title"), "users", "users_before")
+
+
+def trending_movies(spark: SparkSession, base: str) -> DataFrame:
+    """For each day the ten movies whose following rose most within a week."""
+    valid = ~breaks_column_rule(F.col("movie_name")) & ~breaks_column_rule(F.col("api_id"))
+    requests = (read_requests(spark, base, "favorite_requests").where(valid)
+                .join(read_table(spark, base, "app_users").select("user_id"), "user_id", "left_semi"))
+    return trending(requests.select("user_id", "api_id", "movie_name", F.to_date("received_at").alias("day")))
+
+
+TRENDING_MOVIES_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, user_id, api_id, movie_name, received_at::DATE AS day FROM favorite_requests
+  WHERE movie_name <> '' AND api_id <> '' AND length(movie_name) <= 255 AND length(api_id) <= 255
+    AND user_id IN (SELECT user_id FROM app_users)),
+d AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM r),
+c AS (
+  SELECT d.day, r.api_id, count(DISTINCT user_id) FILTER (WHERE r.day > d.day - 7) AS users,
+         count(DISTINCT user_id) FILTER (WHERE r.day <= d.day - 7) AS users_before
+  FROM d JOIN r ON r.day BETWEEN d.day - 13 AND d.day GROUP BY 1, 2),
+t AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY users - users_before DESC, api_id)::INTEGER AS rank
+      FROM c WHERE users > users_before)
+SELECT day, rank, api_id,
+       (SELECT movie_name FROM r WHERE r.api_id = t.api_id AND r.day BETWEEN t.day - 6 AND t.day
+        GROUP BY movie_name ORDER BY count(*) DESC, movie_name LIMIT 1) AS title,
+       users, users_before
+FROM t WHERE rank <= 10
+"""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import roles
-from marquee.functions.validation import (breaks_column_rule, favorite_request_valid,
+from marquee.functions.validation import (breaks_column_rule, favorite_request_valid, identity_key_sql,
                                           violations)
-from marquee.operators import mutations
+from marquee.operators import accounts, mutations
 from marquee.operators.admission import admit
 from marquee.operators.ids import assign_ids
 from marquee.session import cut_lineage
@@ -263,6 +263,37 @@ SELECT source, seq, violations FROM v WHERE len(violations) > 0
 """
 
 
+def merge_duplicate_accounts(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Merge accounts with the same email in different spelling, and hand all their links to the one that stays.
+
+    Links are neither dropped nor added. Returns per merged group the kept account,
+    the removed ids and how many links moved.
+    """
+    store = Store(spark, "merge_accounts", out_root, base)
+    users, links = store.table("app_users"), store.table("user_favorite")
+    merged = cut_lineage(accounts.duplicate_accounts(users))
+    moved = links.join(merged, "user_id", "left")
+    per_account = (moved.filter("kept_id is not null").groupBy("user_id").agg(F.count("favorite_id").alias("links")))
+    groups = (merged.join(per_account, "user_id", "left").groupBy("kept_id").agg(
+        F.sort_array(F.collect_list("user_id")).alias("merged_ids"),
+        F.coalesce(F.sum("links"), F.lit(0)).alias("links_moved")))
+    outcomes = groups.join(users.select(F.col("user_id").alias("kept_id"), "email"), "kept_id").select(
+        F.col("kept_id").alias("user_id"), "email", "merged_ids", "links_moved")
+    return store.commit({
+        "outcomes": outcomes, "app_users": users.join(merged, "user_id", "left_anti"),
+        "user_favorite": moved.select(F.coalesce("kept_id", "user_id").alias("user_id"), "favorite_id")})
+
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = f"""
+WITH k AS (SELECT user_id, email, {identity_key_sql("email")} AS key FROM app_users),
+g AS (SELECT key, min(user_id) AS kept, list(user_id ORDER BY user_id) AS ids FROM k WHERE key <> '' GROUP BY key
+      HAVING count(*) > 1)
+SELECT g.kept AS user_id, k.email, g.ids[2:] AS merged_ids,
+       (SELECT count(*) FROM user_favorite l WHERE list_contains(g.ids[2:], l.user_id)) AS links_moved
+FROM g JOIN k ON k.user_id = g.kept
+"""
+
+
 # -- like counts -----------------------------------------------------------
 
 def insert_movie_likes(spark: SparkSession, likes: DataFrame, offered: DataFrame,

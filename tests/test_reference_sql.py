@@ -8,7 +8,8 @@ import pytest
 
 from compare import assert_same
 from table_folders import DATA_ROOT, scale_dir
-from marquee.plans import accounts, activity, attacks, audit, changes, favorites, insights, logins
+from marquee.plans import (accounts, activity, archive, attacks, audit, changes, customers, favorites, insights,
+                           logins)
 
 CASES = [
     ("list_users", accounts.list_users, accounts.LIST_USERS_SQL),
@@ -48,6 +49,11 @@ CASES = [
     ("daily_active_accounts", activity.daily_active_accounts, activity.DAILY_ACTIVE_ACCOUNTS_SQL),
     ("movies_favored_together", insights.movies_favored_together, insights.MOVIES_FAVORED_TOGETHER_SQL),
     ("refresh_movie_likes", changes.refresh_movie_likes, changes.REFRESH_MOVIE_LIKES_SQL),
+    ("new_device_logins", attacks.new_device_logins, attacks.NEW_DEVICE_LOGINS_SQL),
+    ("trending_movies", activity.trending_movies, activity.TRENDING_MOVIES_SQL),
+    ("archive_request_logs", archive.archive_request_logs, archive.ARCHIVE_REQUEST_LOGS_SQL),
+    ("load_customers", customers.load_customers, customers.LOAD_CUSTOMERS_SQL),
+    ("merge_duplicate_accounts", changes.merge_duplicate_accounts, changes.MERGE_DUPLICATE_ACCOUNTS_SQL),
     ("validate_favorite_requests", changes.validate_favorite_requests,
      changes.VALIDATE_FAVORITE_REQUESTS_SQL),
     ("favorite_request_outcome_totals", changes.favorite_request_outcome_totals,
