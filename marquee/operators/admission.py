@@ -22,7 +22,7 @@ share of signups still costs one row per map task; everything else joins on
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import cut_lineage
@@ -33,7 +33,7 @@ FINISH_ROWS = 100_000
 
 def _decide_in_order(signups: pd.DataFrame) -> pd.DataFrame:
     names, mails, admitted = set(), set(), []
-    signups = signups.sort_values("_ord")
+    signups = signups.sort_values("_place")
     for name, mail in zip(signups["username"], signups["email"]):
         free = name not in names and mail not in mails
         if free:
@@ -60,7 +60,8 @@ def _first_for_both_keys(remaining: DataFrame) -> DataFrame:
 
 def _earliest_in_order(remaining: DataFrame, rows: int) -> DataFrame:
     """Decide the earliest ``rows`` signups one after the other in one task, and refuse those that they block."""
-    block = remaining.orderBy("_ord").limit(rows).withColumn("_all", F.lit(0))
+    block = remaining.orderBy("_ord").limit(rows).select(
+        "seq", "username", "email", F.row_number().over(Window.orderBy("_ord")).alias("_place"), F.lit(0).alias("_all"))
     decided = cut_lineage(block.groupBy("_all").applyInPandas(_decide_in_order, "seq long, admitted boolean"))
     # The block has a fixed number of rows, so its keys can be sent to all tasks.
     later = remaining.join(F.broadcast(decided.select("seq")), "seq", "left_anti")
