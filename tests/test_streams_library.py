@@ -7,7 +7,7 @@ import gzip
 import os
 
 from marquee import schemas
-from marquee.streaming import favorites, tsv_sink
+from marquee.streaming import favorites, scans, tsv_sink
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 
@@ -52,3 +52,33 @@ def test_tsv_sink_across_a_restart(spark, tmp_path):
     assert text == "Id\tName\n1\tAnn\n2\tNone\textra\n3\ttab\there\n"
     got = sorted((r.seq, r.line) for r in tsv_sink.written_lines(spark, out).collect())
     assert got == [(1, "1\tAnn"), (4, "2\tNone\textra"), (5, "3\ttab\there")]
+
+
+def test_username_scans_across_restarts(spark, tmp_path):
+    # Made-up attempts: (seq, username, password, received_at), and where they came from.
+    tries, places, out = (str(tmp_path / name) for name in ("attempts", "sources", "out"))
+    users = spark.createDataFrame([("ann",), ("bob",), ("ann",)], "username string")
+
+    def attempt(seq, username, when=None):
+        row = {"seq": seq, "username": username, "password": "made-up", "received_at": when or at(seq)}
+        return tuple(row[f.name] for f in schemas.TABLES["login_attempts"].fields)
+
+    def alerts():
+        scans.run_username_scans(spark, tries, places, users, out)
+        return {(r.address, r.day.day): (r.attempts, r.usernames, r.unknown_usernames)
+                for r in scans.username_scans(spark, out).collect()}
+
+    # Four names so far; the place of the fifth arrives later, that of the sixth came first.
+    land(spark, [attempt(1, "ann"), attempt(1, "ann"), attempt(2, "Ann"), attempt(3, "bob "), attempt(4, "bob"),
+                 attempt(5, "eve"), attempt(7, ""), attempt(8, None), attempt(9, "zoe")], "login_attempts", tries)
+    land(spark, [(i, "10.0.0.1", None) for i in (1, 2, 3, 4, 6, 7, 8, 8)] + [(9, None, "phone")],
+         "login_sources", places)
+    assert alerts() == {}
+    land(spark, [(5, "10.0.0.1", None), (1, "10.0.0.1", None)], "login_sources", places)
+    assert alerts() == {("10.0.0.1", 2): (7, 5, 3)}
+    # A known name, copies of old attempts, and the next day, which starts anew.
+    land(spark, [attempt(6, "ann"), attempt(5, "eve"), attempt(20, "kim", at(86400))], "login_attempts", tries)
+    land(spark, [(20, "10.0.0.1", None)], "login_sources", places)
+    assert alerts() == {("10.0.0.1", 2): (8, 5, 3)}
+    assert alerts() == {("10.0.0.1", 2): (8, 5, 3)}
+    assert "password" not in spark.read.parquet(f"{out}/placed").columns
