@@ -91,20 +91,23 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret span of the texts replaced by ``MASK``, overlapping ones by one."""
-    text = F.col("text")
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    """``docs`` with every secret span of the texts replaced by ``MASK``, overlapping ones by one.
 
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        pieces = F.when((span["start"] < state["at"]), state["pieces"]).otherwise(
-            F.concat(state["pieces"], F.array(between, F.lit(MASK))))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), pieces.alias("pieces"))
+    Null and empty texts stay as they are. The time grows with the length of a
+    text and its number of secrets, not with their product.
+    """
+    text = F.col("text")
+    starts, ends = F.col("secrets.start"), F.col("secrets.end")
+    # A text stays between the i-th smallest end and the start after the i-th where the two are in this order.
+    stays = F.filter(F.arrays_zip(F.concat(F.array(F.lit(0)), F.array_sort(ends)).alias("from"),
+                                  F.concat(starts, F.array(F.length(text))).alias("to")),
+                     lambda gap: gap["from"] <= gap["to"])
 
-    def joined(state: Column) -> Column:
-        return F.concat(F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, 2**31 - 1))
+    def pieces(wide: Column) -> Column:  # four bytes a character, so that each piece is found at once
+        return F.transform(stays, lambda gap: F.decode(
+            F.substring(wide, gap["from"] * 4 + 1, (gap["to"] - gap["from"]) * 4), "UTF-32"))
 
-    masked = bind(F.aggregate("secrets", begin, cut), joined)
+    masked = bind(F.encode(text, "UTF-32"), lambda wide: F.array_join(pieces(wide), MASK))
     text_now = F.when(F.size("secrets") > 0, masked).otherwise(text)
     return find_secrets(packed(docs, "text")).select(
         F.col("document").withField("text", text_now).alias("document")).select("document.*")
