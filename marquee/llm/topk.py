@@ -5,6 +5,9 @@ component, the rows by descending value, rounded down to one of LEVELS steps.
 A query takes in the postings of all components from the highest impact down. It
 ends when the sums so far prove that few rows can still be among the best; those
 are scored exactly. A block that never allows such a proof is taken in whole.
+
+Every batch of queries meets every block, so their copies grow with the square of
+the vectors. They travel between tasks in small numbers and never through the driver.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ def _pack(table: pa.Table) -> pa.Table:
     width = int(sizes.max())
     values = np.zeros((len(lists), width))
     values[np.arange(width) < sizes[:, None]] = np.floor(SCALE * lists.flatten().to_numpy().astype(np.float64))
+    if np.abs(values).max(initial=0) < 2**15:
+        values = values.astype(np.int16)
     return pa.table({"part": pa.array([table.column("part")[0].as_py()], pa.int32()),
                      "width": pa.array([width], pa.int32()),
                      "ids": pa.array([table.column("vec_id").to_pylist()], pa.list_(pa.int64())),
@@ -106,8 +111,9 @@ class ImpactIndex:
 
 
 def _matrix(ids: list[int], values: bytes, width: int, wanted: int) -> np.ndarray:
-    matrix = np.frombuffer(values).reshape(len(ids), width)
-    return np.pad(matrix, ((0, 0), (0, wanted - width)))
+    short = len(values) == 2 * len(ids) * width
+    matrix = np.frombuffer(values, np.int16 if short else np.float64).reshape(len(ids), width)
+    return np.pad(matrix.astype(np.float64), ((0, 0), (0, wanted - width)))
 
 
 def _score_all(ids: np.ndarray, values: np.ndarray, weights: np.ndarray, own: int,
@@ -131,6 +137,17 @@ def _search_all(block: ImpactIndex | None, ids: np.ndarray, values: np.ndarray,
     return tuple(map(np.concatenate, zip(found, _score_all(ids[~small], values[~small], weights, own, k))))
 
 
+def _meetings(asked: DataFrame, index: DataFrame, blocks: int) -> DataFrame:
+    """Each batch of queries beside each block.
+
+    A merge join, as a broadcast would bring a copy of the queries for each block to the driver.
+    """
+    batches = asked.select(F.col("part").alias("batch"), F.col("width").alias("query_width"),
+                           F.col("ids").alias("query_ids"), F.col("values").alias("query_values"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part"))
+    return batches.join(index.hint("merge"), "part")
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k best rows for each query.
 
@@ -146,9 +163,6 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
              "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
     index, blocks = _packed(vectors.select("vec_id", "embedding").where(sound), BLOCK)
     asked, _ = _packed(queries.select("vec_id", "embedding").where(sound), QUERIES)
-    asked = asked.select(F.col("part").alias("batch"), F.col("width").alias("query_width"),
-                         F.col("ids").alias("query_ids"), F.col("values").alias("query_values"),
-                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +183,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
                     ["batch", "place", "query_id", "vec_id", "score"])
 
     with batches_of(spark, 1):
-        best = cut_lineage(asked.join(index, "part").mapInArrow(
+        best = cut_lineage(_meetings(asked, index, blocks).mapInArrow(
             search, "batch int, place int, query_id long, vec_id long, score long"))
     order = Window.partitionBy("batch", "place").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

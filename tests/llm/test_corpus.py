@@ -162,6 +162,13 @@ def test_best_matches_are_exact(spark):
     assert scores == [2**63 - 1, 1 - 2**63]
 
 
+def test_copied_queries_stay_out_of_the_driver(spark):
+    rows = spark.createDataFrame([(0, 1, [1], b"ab")], topk._PACKED)
+    met = topk._meetings(rows, rows, 1)
+    assert met.count() == 1
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_backoff(texts, training):
     """(known tokens, base score, score) of each text by a pair model in plain Python, and its chance function."""
     split = [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t or "")), None] for t in texts]
