@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,13 +109,15 @@ def commit_frame(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -
     return commit_batch(spark, root, batch_id, lambda path: tagged.write.parquet(path))
 
 
-def read_committed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The rows of every committed batch of ``root`` in one scan.
+def read_committed(spark: SparkSession, root: str, schema: T.StructType,
+                   batches: Iterable[int] | None = None) -> DataFrame:
+    """The rows of every committed batch of ``root``, or of those in ``batches``, in one scan.
 
     ``schema`` is that of the committed frames; ``batch_id`` is added.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    paths = [p for _, p in sorted(committed(spark, root).items())]
+    wanted = None if batches is None else set(batches)
+    paths = [p for b, p in sorted(committed(spark, root).items()) if wanted is None or b in wanted]
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)

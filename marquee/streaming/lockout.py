@@ -1,10 +1,5 @@
 """The login lockout applied to live feeds of attempts and admin unblocks.
 
-State is one row per username: whether an account has it, the stored
-password, the failure count, and the highest ``seq`` taken for the name. It
-is seeded once from the account table (``initialState``), so no micro-batch
-joins the account table again, and kept in RocksDB across restarts.
-
 Events are taken in ``received_at`` order, ties by ``seq``. An event whose
 ``seq`` is below one already taken for the same username arrived late and
 changes nothing (``late``). Otherwise the lockout rules apply:
@@ -17,28 +12,30 @@ changes nothing (``late``). Otherwise the lockout rules apply:
 * an unblock whose requester claims exactly ``ADMIN`` and names an account
   sets the count to 0 (``unblock_applied``), else ``unblock_refused``.
 
-Attempts without a username never reach the keyed state (they are all
-``bad_request``), so they cannot form one hot key. A username with a large
-share of the traffic is processed in one task per micro-batch, so that task's
-work is bounded by the size of a micro-batch (``files_per_batch``).
+What is left of a username's events without the late ones rises in ``seq``, so
+each micro-batch is decided by the bulk replay (:mod:`marquee.operators.lockout`),
+which also spreads the events of an account under attack over tasks.
 
-Each micro-batch commits its events and the running outcome totals of
-attempts (previous totals plus the batch's counts) through the commit log.
+The accounts are saved at the first run. Each micro-batch commits its events, then
+the count and highest ``seq`` of every username it named, and the running
+outcome totals of attempts. Both follow from the committed events alone, so a batch
+that failed in between is completed when it is run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from marquee import schemas
+from marquee.operators.chunks import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_THRESHOLD, chunk_hot_keys
+from marquee.operators.lockout import replay_logins
+from marquee.session import cut_lineage
 from marquee.streaming import feeds
 
-LOCK_AT = 5
+#: After so many micro-batches, the state of all usernames is written anew, so that none reads a long history.
+FULL_STATE_EVERY = 16
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -52,95 +49,68 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("attempts", T.LongType()),
 ])
-ACCOUNT_STATE = "known boolean, password string, fail int, last_seq bigint, user_id bigint"
-
-
-def _blank(v) -> bool:
-    return v is None or v == ""
-
-
-class LockoutProcessor(StatefulProcessor):
-    """Per-username lockout state machine over events in arrival order.
+ACCOUNT_SCHEMA = T.StructType([
+    T.StructField("username", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("password", T.StringType()),
+    T.StructField("fail_time", T.IntegerType()),
+])
+STATE_SCHEMA = T.StructType([
+    T.StructField("username", T.StringType()),
+    T.StructField("fail", T.IntegerType()),
+    T.StructField("last_seq", T.LongType()),
+])
 
-    Rows in and out (``transformWithState``): most keys carry a handful of
-    events, where per-key pandas frames would cost more than the rules.
-    """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.account = handle.getValueState("account", ACCOUNT_STATE)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        held = self.account.get()
-        if held is None or initialState["user_id"] < held[4]:
-            self.account.update((True, initialState["password"], int(initialState["fail_time"]),
-                                 None, initialState["user_id"]))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        events = sorted(rows, key=lambda e: (e["received_at"], e["seq"]))
-        held = self.account.get()
-        if held is not None:
-            known, password, fail, last, user_id = held
-        else:
-            known, password, fail, last, user_id = False, None, None, None, None
-        username = key[0]
-        blank_name = _blank(username)
-        seen = set()
-        for ev in events:
-            seq, kind = ev["seq"], ev["kind"]
-            if (kind, seq) in seen:
-                continue
-            seen.add((kind, seq))
-            after = None
-            if last is not None and seq < last:
-                outcome = "late"
-            else:
-                last = seq
-                if kind == "A":
-                    if blank_name or _blank(ev["password"]):
-                        outcome = "bad_request"
-                    elif not known:
-                        outcome = "unknown_user"
-                    elif fail >= LOCK_AT:
-                        outcome, after = "locked", fail
-                    elif ev["password"] == password:
-                        fail = 0
-                        outcome, after = "success", 0
-                    else:
-                        fail += 1
-                        outcome, after = "wrong_password", fail
-                elif ev["requester_role"] == "ADMIN" and known:
-                    fail = 0
-                    outcome, after = "unblock_applied", 0
-                else:
-                    outcome = "unblock_refused"
-            yield Row(seq=seq, kind=kind, username=username, outcome=outcome, fail_after=after,
-                      received_at=ev["received_at"])
-        self.account.update((known, password, fail, last, user_id))
-
-    def close(self) -> None:
-        pass
-
-
-def lockout_stream(attempts: DataFrame, admin_requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Outcome of every attempt and unblock of two streaming feeds.
-
-    ``attempts``: login_attempts rows; ``admin_requests``: admin feed rows
-    (only ``/unblock`` is used); ``users``: the account table (static).
-    """
+def lockout_events(attempts: DataFrame, admin_requests: DataFrame) -> DataFrame:
+    """The attempts and unblocks of two streaming feeds, each once."""
     a = attempts.select("seq", F.lit("A").alias("kind"), "username", "password",
                         F.lit(None).cast("string").alias("requester_role"), "received_at")
     u = (admin_requests.filter(F.col("route") == "/unblock")
          .select("seq", F.lit("U").alias("kind"), "username",
                  F.lit(None).cast("string").alias("password"), "requester_role", "received_at"))
-    events = feeds.drop_redelivered(a.unionByName(u), keys=("kind", "seq"))
-    seeds = users.select("username", "user_id", "password", "fail_time").groupBy("username")
-    keyed = events.filter(F.col("username").isNotNull()).groupBy("username") \
-        .transformWithState(LockoutProcessor(), EVENT_SCHEMA, "Append", "None",
-                            initialState=seeds)
-    nameless = events.filter(F.col("username").isNull() & (F.col("kind") == "A")).select(
-        "seq", "kind", "username", F.lit("bad_request").alias("outcome"),
-        F.lit(None).cast("int").alias("fail_after"), "received_at")
-    return keyed.unionByName(nameless)
+    return feeds.drop_redelivered(a.unionByName(u), keys=("kind", "seq"))
+
+
+def mark_late(events: DataFrame, state: DataFrame, hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+              chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``events`` with ``late``: whether a higher ``seq`` was taken for the username before.
+
+    ``state`` has the highest ``seq`` that earlier micro-batches took for each username.
+    """
+    timed = events.withColumn("_t", F.unix_micros("received_at"))
+    chunked = chunk_hot_keys(timed, "username", "_t", hot_threshold, chunk_rows)
+    before = chunked.filter("chunk >= 0").groupBy("username", "chunk").agg(F.max("seq").alias("_top"))
+    earlier = Window.partitionBy("username").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = before.select("username", "chunk", F.max("_top").over(earlier).alias("_before"))
+    own = (Window.partitionBy("username", "chunk").orderBy("_t", "seq")
+           .rowsBetween(Window.unboundedPreceding, -1))
+    # The chunks of a hot username must part before the window, and only then meet what came before them.
+    own_top = chunked.repartition("username", "chunk").withColumn("_own", F.max("seq").over(own))
+    return (own_top.join(before, ["username", "chunk"], "left")
+            .join(state.select("username", "last_seq"), "username", "left")
+            .withColumn("late", F.coalesce(F.col("seq") < F.greatest("_own", "_before", "last_seq"), F.lit(False)))
+            .select(*events.columns, "late"))
+
+
+def apply_lockout(events: DataFrame, accounts: DataFrame, state: DataFrame) -> DataFrame:
+    """Outcome of every attempt and unblock of one micro-batch.
+
+    ``accounts``: the saved accounts; ``state``: each username's count and
+    highest ``seq`` after the micro-batches before.
+    """
+    marked = cut_lineage(mark_late(events.filter("username is not null"), state))
+    taken = marked.filter("not late")
+    users = (accounts.join(state.select("username", "fail"), "username", "left")
+             .withColumn("fail_time", F.coalesce("fail", "fail_time")))
+    replayed = replay_logins(taken.filter("kind = 'A'"), taken.filter("kind = 'U'"), users)
+    columns = EVENT_SCHEMA.fieldNames()
+
+    def undecided(rows: DataFrame, outcome: str) -> DataFrame:
+        return rows.withColumn("outcome", F.lit(outcome)).withColumn("fail_after", F.lit(None).cast("int")).select(columns)
+
+    return (replayed.select(columns).unionByName(undecided(marked.filter("late"), "late"))
+            .unionByName(undecided(events.filter("username is null and kind = 'A'"), "bad_request")))
 
 
 def _events_root(out_root: str) -> str:
@@ -151,6 +121,20 @@ def _totals_root(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/totals"
 
 
+def _state_root(out_root: str) -> str:
+    return f"{out_root.rstrip('/')}/state"
+
+
+def _state_before(spark: SparkSession, out_root: str, batch_id: int) -> DataFrame:
+    """Each username's latest state from the micro-batches before ``batch_id``."""
+    full = max(0, batch_id - 1) // FULL_STATE_EVERY * FULL_STATE_EVERY
+    rows = feeds.read_committed(spark, _state_root(out_root), STATE_SCHEMA, range(full, batch_id))
+    # An event that changes no count leaves the one before.
+    return rows.groupBy("username").agg(
+        F.max_by("fail", F.when(F.col("fail").isNotNull(), F.col("batch_id"))).alias("fail"),
+        F.max("last_seq").alias("last_seq"))
+
+
 def run_lockout(spark: SparkSession, attempts_folder: str, admin_folder: str, users: DataFrame,
                 out_root: str, files_per_batch: int | None = None) -> None:
     """Apply everything that arrived in the two feed folders, resuming from the
@@ -161,19 +145,35 @@ def run_lockout(spark: SparkSession, attempts_folder: str, admin_folder: str, us
     arrival ranges; otherwise one feed could run ahead of the other.
     """
     feeds.use_rocksdb_state(spark)
-    stream = lockout_stream(
+    accounts_root = f"{out_root.rstrip('/')}/accounts"
+    first = F.min(F.struct("user_id", "password", "fail_time")).alias("account")
+    feeds.commit_frame(spark, accounts_root, 0, users.groupBy("username").agg(first).select("username", "account.*"))
+    stream = lockout_events(
         feeds.feed_stream(spark, attempts_folder, schemas.TABLES["login_attempts"], files_per_batch),
-        feeds.feed_stream(spark, admin_folder, schemas.TABLES["admin_requests"], files_per_batch),
-        users)
+        feeds.feed_stream(spark, admin_folder, schemas.TABLES["admin_requests"], files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        feeds.commit_frame(session, _events_root(out_root), batch_id, batch)
+        state = _state_before(session, out_root, batch_id)
+        if batch_id not in feeds.committed(session, _events_root(out_root)):
+            accounts = feeds.read_committed(session, accounts_root, ACCOUNT_SCHEMA)
+            feeds.commit_frame(session, _events_root(out_root), batch_id,
+                               apply_lockout(cut_lineage(batch), accounts, state))
+        events = feeds.read_committed(session, _events_root(out_root), EVENT_SCHEMA, [batch_id])
+        changed = events.filter("username is not null").groupBy("username").agg(
+            F.max_by("fail_after", F.when(F.col("fail_after").isNotNull(), F.col("seq"))).alias("fail"),
+            F.max("seq").alias("last_seq"))
+        if batch_id % FULL_STATE_EVERY == 0:
+            changed = (changed.withColumn("new", F.lit(True)).unionByName(state.withColumn("new", F.lit(False)))
+                       .groupBy("username").agg(
+                           F.max_by("fail", F.when(F.col("fail").isNotNull(), F.col("new"))).alias("fail"),
+                           F.max("last_seq").alias("last_seq")))
+        feeds.commit_frame(session, _state_root(out_root), batch_id, changed)
+
         done = feeds.committed(session, _totals_root(out_root))
         if batch_id in done:
             return
-        events = feeds.read_committed(session, _events_root(out_root), EVENT_SCHEMA)
-        counts = (events.filter((F.col("batch_id") == batch_id) & (F.col("kind") == "A"))
+        counts = (events.filter(F.col("kind") == "A")
                   .groupBy("outcome").agg(F.count(F.lit(1)).alias("attempts")))
         earlier = [b for b in done if b < batch_id]
         if earlier:

@@ -50,3 +50,19 @@ def test_stream_lockout_late_copies_and_restart(spark, tmp_path):
     totals = {r.outcome: r.attempts for r in lockout.outcome_totals(spark, out).collect()}
     assert totals == {"wrong_password": 2, "late": 1, "bad_request": 2, "locked": 2,
                       "unknown_user": 1, "success": 1}
+
+
+def test_late_events_of_a_hot_username_are_found_across_chunks(spark):
+    # Made-up arrivals: every fifth one has a lower seq than the one before.
+    seqs = [k - 3 if k % 5 == 4 else k for k in range(10, 110)]
+    events = spark.createDataFrame([(s, "ann", at(i)) for i, s in enumerate(seqs)] + [(1, "bob", at(0)), (7, "bob", at(1))],
+                                   "seq long, username string, received_at timestamp")
+    state = spark.createDataFrame([("ann", 0, 12), ("bob", 0, 5)], lockout.STATE_SCHEMA)
+    top, want = 12, {("bob", 1): True, ("bob", 7): False}
+    for s in seqs:
+        want["ann", s] = want.get(("ann", s), False) or s < top
+        top = max(top, s)
+    got = {}
+    for r in lockout.mark_late(events, state, hot_threshold=20, chunk_rows=9).collect():
+        got[r.username, r.seq] = got.get((r.username, r.seq), False) or r.late
+    assert got == want
