@@ -154,11 +154,13 @@ def run_lockout(spark: SparkSession, attempts_folder: str, admin_folder: str, us
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # Read in any case: else the memory of requests seen isn't saved for a batch that is run again.
+        arrived = cut_lineage(batch)
         state = _state_before(session, out_root, batch_id)
         if batch_id not in feeds.committed(session, _events_root(out_root)):
             accounts = feeds.read_committed(session, accounts_root, ACCOUNT_SCHEMA)
             feeds.commit_frame(session, _events_root(out_root), batch_id,
-                               apply_lockout(cut_lineage(batch), accounts, state))
+                               apply_lockout(arrived, accounts, state))
         events = feeds.read_committed(session, _events_root(out_root), EVENT_SCHEMA, [batch_id])
         changed = events.filter("username is not null").groupBy("username").agg(
             F.max_by("fail_after", F.when(F.col("fail_after").isNotNull(), F.col("seq"))).alias("fail"),

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from marquee import schemas
 from marquee.streaming import lockout
 
@@ -66,3 +68,24 @@ def test_late_events_of_a_hot_username_are_found_across_chunks(spark):
     for r in lockout.mark_late(events, state, hot_threshold=20, chunk_rows=9).collect():
         got[r.username, r.seq] = got.get((r.username, r.seq), False) or r.late
     assert got == want
+
+
+def test_totals_of_a_batch_that_failed_halfway(spark, tmp_path, monkeypatch):
+    # Made-up account and attempts.
+    users = spark.createDataFrame([(1, "F", "L", "ann", "pw", 3, "a@x", 2)], schemas.APP_USERS)
+    attempts, admin, out = (str(tmp_path / name) for name in ("attempts", "admin", "out"))
+    land(spark, [(1, "ann", "no", at(1)), (2, "ann", "pw", at(2))], schemas.TABLES["login_attempts"], attempts)
+    land(spark, [], schemas.TABLES["admin_requests"], admin)
+    commit = lockout.feeds.commit_frame
+
+    def fail_at_state(spark, root, batch_id, df):
+        if root.endswith("/state"):
+            raise RuntimeError("stopped")
+        return commit(spark, root, batch_id, df)
+
+    monkeypatch.setattr(lockout.feeds, "commit_frame", fail_at_state)
+    with pytest.raises(Exception, match="stopped"):
+        lockout.run_lockout(spark, attempts, admin, users, out)
+    monkeypatch.setattr(lockout.feeds, "commit_frame", commit)
+    lockout.run_lockout(spark, attempts, admin, users, out)
+    assert {r.outcome: r.attempts for r in lockout.outcome_totals(spark, out).collect()} == {"wrong_password": 1, "success": 1}
