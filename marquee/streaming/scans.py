@@ -44,10 +44,12 @@ ALERT_SCHEMA = T.StructType([
 
 
 def placed_attempts(attempts: DataFrame, sources: DataFrame) -> DataFrame:
-    """seq, address, day and username of each attempt whose address is known; an empty username is null."""
-    named = feeds.drop_redelivered(attempts.select(
-        "seq", F.to_date("received_at").alias("day"), F.expr("nullif(username, '')").alias("username")))
-    placed = feeds.drop_redelivered(sources.select("seq", "address").filter("address is not null"))
+    """seq, address, day and username of each attempt whose address is known; an empty username is null.
+
+    Copies stay in, as the counts take each attempt once; telling them apart here too would keep every seq twice more.
+    """
+    named = attempts.select("seq", F.to_date("received_at").alias("day"), F.expr("nullif(username, '')").alias("username"))
+    placed = sources.select("seq", "address").filter("address is not null")
     return named.join(placed, "seq").select("seq", "address", "day", "username")
 
 
