@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators.chunks import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_THRESHOLD, chunk_hot_keys
 from marquee.operators.lockout import LOCK_AT
 from marquee.plans.logins import LOCKOUT_WALK_SQL, replay
-from marquee.sources.tables import read_requests
+from marquee.sources.tables import read_requests, read_table
 
 
 def attack_sources(spark: SparkSession, base: str) -> DataFrame:
@@ -60,9 +60,11 @@ FROM o GROUP BY address
 
 
 def failures_before_success(events: DataFrame, hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-                            chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                            chunk_rows: int = DEFAULT_CHUNK_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
     """seq of each success in ``events`` (user_id, seq, success), with the account's failures since the one before.
 
+    Columns named in ``keep`` are carried through.
+
     The number is a difference of running counts, at the success and at the one
     before it. An account under attack is cut into chunks that count on their
     own; a table with a row for each chunk gives what came before.
@@ -81,26 +83,28 @@ def failures_before_success(events: DataFrame, hot_threshold: int = DEFAULT_HOT_
     last = F.coalesce(offset + F.col("last"), F.col("before"), F.lit(0))
     return (counted.withColumn("last", at_success.over(own.rowsBetween(Window.unboundedPreceding, -1)))
             .filter("success").join(chunks, ["user_id", "chunk"], "left")
-            .select("seq", (offset + F.col("failures") - last).alias("failures_before")))
+            .select("seq", (offset + F.col("failures") - last).alias("failures_before"), *keep))
 
 
 def new_device_logins(spark: SparkSession, base: str) -> DataFrame:
     """Each success from a device that the account had not used before, though it had used another.
 
     With it: how many devices were known, and the failed guesses since the
-    account's previous success. Devices are first reduced to their first success.
+    account's previous success. Devices are first reduced to their first success,
+    which carries all that an alert tells; copies in the connection log change nothing there.
     """
     _, events = replay(spark, base)
     taken = events.filter(F.col("outcome").isin("success", "wrong_password")).select(
-        "user_id", "seq", (F.col("outcome") == "success").alias("success"))
-    sources = read_requests(spark, base, "login_sources")
-    first = (taken.filter("success").join(sources.filter("device is not null"), "seq")
-             .groupBy("user_id", "device").agg(F.min(F.struct("seq", "address")).alias("first")))
+        "user_id", "seq", "received_at", (F.col("outcome") == "success").alias("success"))
+    successes = failures_before_success(taken, keep=("user_id", "received_at"))
+    devices = read_table(spark, base, "login_sources").filter("device is not null")
+    first = (successes.join(devices, "seq").groupBy("user_id", "device")
+             .agg(F.min(F.struct("seq", "received_at", "address", "failures_before")).alias("first")))
     order = Window.partitionBy("user_id").orderBy("first.seq")
-    alerts = (first.withColumn("known_devices", (F.row_number().over(order) - 1).cast("bigint"))
-              .filter("known_devices > 0").select("user_id", "device", "known_devices", "first.*"))
-    return (alerts.join(failures_before_success(taken), "seq").join(events.select("seq", "received_at"), "seq")
-            .select("seq", "user_id", "received_at", "address", "device", "known_devices", "failures_before"))
+    return (first.withColumn("known_devices", (F.row_number().over(order) - 1).cast("bigint"))
+            .filter("known_devices > 0")
+            .select("first.seq", "user_id", "first.received_at", "first.address", "device", "known_devices",
+                    "first.failures_before"))
 
 
 NEW_DEVICE_LOGINS_SQL = LOCKOUT_WALK_SQL + """,
