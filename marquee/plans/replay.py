@@ -37,6 +37,8 @@ from marquee.functions import roles
 from marquee.functions.validation import (blank, breaks_column_rule, credentials_valid,
                                           favorites_items_bad, violations)
 from marquee.operators import lockout
+from marquee.operators.accounts import FAVORITE_BYTES, NESTED_FAVORITES_TYPE
+from marquee.operators.attach import attach_large
 from marquee.operators.ids import assign_ids, max_id
 from marquee.operators.lifecycle import BEFORE_ALL, account_lifecycle
 from marquee.operators.mutations import SIGNUP_TEXT_COLUMNS
@@ -47,8 +49,7 @@ from marquee.sources.json_requests import parse_bodies
 from marquee.sources.tables import read_requests, read_table
 
 RESPONSE_COLUMNS = ["seq", "route", "outcome", "status", "body"]
-TIMED_FAVORITES_TYPE = ("array<struct<favorite_id:bigint,movie_name:string,api_id:string,"
-                        "created:bigint>>")
+LISTED_TYPE = "array<struct<favorite_id:bigint,item:string,created:bigint>>"
 
 
 @dataclass
@@ -69,19 +70,29 @@ def _live(events: DataFrame, accounts: DataFrame, key: str) -> DataFrame:
     return events.join(hits, "seq", "left")
 
 
-def _favorites_before(favorites: Column, seq: Column, inclusive: bool = False) -> Column:
-    """The nested list without the favorites linked after ``seq``."""
-    kept = F.filter(favorites, lambda x: (x["created"] <= seq) if inclusive else (x["created"] < seq))
-    return F.transform(kept, lambda x: F.struct(x["favorite_id"].alias("favorite_id"),
-                                                x["movie_name"].alias("movie_name"),
-                                                x["api_id"].alias("api_id")))
+def _with_documents(answers: DataFrame, accounts: DataFrame, links: DataFrame, favorites: DataFrame) -> DataFrame:
+    """``answers`` (seq, user_id, until, ...) with ``body``: the account's document, its list as it was before ``until``.
 
-
-def _user_doc(prefix: str, favorites: Column, fail_time: Column) -> Column:
-    def c(name: str) -> Column:
-        return F.col(f"{prefix}{name}")
-    return json_docs.user_document(c("user_id"), c("first_name"), c("last_name"), c("username"),
-                                   fail_time, c("email"), c("role"), favorites)
+    An account and each of its favorites are written as JSON once, however many
+    answers show them, and only for accounts that some answer shows.
+    ``links``: user_id, favorite_id, created.
+    """
+    shown = answers.select("user_id").distinct()
+    item = json_docs.favorite_document(F.col("favorite_id"), F.col("movie_name"), F.col("api_id"))
+    listed = (links.join(shown, "user_id", "left_semi").join(favorites, "favorite_id")
+              .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
+                  "favorite_id", item.alias("item"), "created"))).alias("listed")))
+    document = json_docs.user_document(
+        *[F.col(c) for c in ("user_id", "first_name", "last_name", "username")], F.lit(0), F.col("email"), F.col("role"),
+        F.array().cast(NESTED_FAVORITES_TYPE))
+    documents = cut_lineage(
+        accounts.join(shown, "user_id", "left_semi").join(listed, "user_id", "left")
+        .select("user_id", document.alias("document"),
+                F.coalesce("listed", F.array().cast(LISTED_TYPE)).alias("listed")))
+    before = F.filter("listed", lambda x: x["created"] < F.col("until"))
+    return (attach_large(answers, documents, "user_id", F.size("listed") * FAVORITE_BYTES)
+            .withColumn("body", json_docs.with_favorites(F.col("document"), F.transform(before, lambda x: x["item"])))
+            .drop("document", "listed"))
 
 
 def replay_requests(bodies: DataFrame, users: DataFrame, favorites: DataFrame,
@@ -135,9 +146,6 @@ def replay_requests(bodies: DataFrame, users: DataFrame, favorites: DataFrame,
     all_links = links.select("user_id", "favorite_id", F.lit(BEFORE_ALL).cast("bigint")
                              .alias("created")).unionByName(new_links)
     all_favorites = favorites.unionByName(created.select("favorite_id", "movie_name", "api_id"))
-    timed = (all_links.join(all_favorites, "favorite_id")
-             .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
-                 "favorite_id", "movie_name", "api_id", "created"))).alias("timed")))
 
     # -- logins and unblocks, keyed by account ------------------------------
     logins = ok.filter(route.isin("/test", "/unblock")).select(
@@ -146,7 +154,7 @@ def replay_requests(bodies: DataFrame, users: DataFrame, favorites: DataFrame,
     key = (F.when(F.col("a_user_id").isNotNull(), F.concat(F.lit("#"), F.col("a_user_id").cast("string")))
            .when(blank(F.col("username")), F.col("username"))
            .otherwise(F.concat(F.lit("?"), F.col("username"))))
-    keyed = resolved.withColumn("username", key)
+    keyed = cut_lineage(resolved.select("seq", "route", key.alias("username"), "password", "role", "received_at"))
     events = cut_lineage(lockout.replay_logins(
         keyed.filter(route == "/test").select("seq", "username", "password", "received_at"),
         keyed.filter(route == "/unblock").select(
@@ -157,25 +165,21 @@ def replay_requests(bodies: DataFrame, users: DataFrame, favorites: DataFrame,
     counts = lockout.final_counts(events, accounts.select("user_id", "username", "fail_time"))
 
     # -- responses ----------------------------------------------------------
-    people = accounts.join(timed, "user_id", "left").select(
-        *[F.col(c).alias(f"p_{c}") for c in accounts.columns], F.col("timed").alias("p_timed"))
-    empty = F.array().cast(TIMED_FAVORITES_TYPE)
-    p_timed = F.coalesce(F.col("p_timed"), empty)
     blank_user = json_docs.user_document(
         F.lit(0).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("string"),
         F.lit(None).cast("string"), F.lit(0), F.lit(None).cast("string"), F.lit(None).cast("int"),
-        F.array().cast("array<struct<favorite_id:bigint,movie_name:string,api_id:string>>"))
+        F.array().cast(NESTED_FAVORITES_TYPE))
 
-    login_resp = (events.join(logins.select("seq", "route", F.col("role").alias("_role")), "seq")
-                  .join(people, F.col("user_id") == F.col("p_user_id"), "left"))
+    claims = keyed.filter(route == "/unblock").select(
+        "seq", F.coalesce(F.col("role") == roles.ADMIN, F.lit(False)).alias("_admin"))
+    login_resp = (
+        events.filter("kind = 'A'").select("seq", "user_id", "outcome", F.lit("/test").alias("route"), "status",
+                                           F.lit(False).alias("_admin"))
+        .unionByName(events.filter("kind = 'U'").join(claims, "seq").select(
+            "seq", "user_id", "outcome", F.lit("/unblock").alias("route"),
+            F.when(F.col("_admin"), F.lit(200)).otherwise(F.lit(203)).cast("int").alias("status"), "_admin")))
     applied = F.col("outcome").isin("success", "unblock_applied")
-    is_admin = F.coalesce(F.col("_role") == roles.ADMIN, F.lit(False))
-    login_out = login_resp.select(
-        "seq", "route", "outcome",
-        F.when(F.col("kind") == "A", F.col("status")).when(is_admin, F.lit(200))
-        .otherwise(F.lit(203)).cast("int").alias("status"),
-        F.when(applied, _user_doc("p_", _favorites_before(p_timed, F.col("seq")), F.lit(0)))
-        .when((F.col("kind") == "U") & is_admin, blank_user).alias("body"))
+    login_out = login_resp.filter(~applied).withColumn("body", F.when(F.col("_admin"), blank_user))
 
     auth = _live(ok.filter(route == "/auth").select("seq", "route", "username", "password"),
                  accounts, "username")
@@ -189,16 +193,18 @@ def replay_requests(bodies: DataFrame, users: DataFrame, favorites: DataFrame,
         F.when(matched, json_docs.principal_document(F.col("a_user_id"), F.col("username"),
                                                      F.col("a_role"))).alias("body"))
 
-    reg = (signups.select("seq", "route", "_invalid").join(decisions, "seq", "left")
-           .join(numbered.select("seq", "user_id"), "seq", "left")
-           .join(people, F.col("user_id") == F.col("p_user_id"), "left"))
-    reg_out = reg.select(
-        "seq", "route",
-        F.when(F.col("_invalid"), "invalid").when(F.col("admitted"), "admitted")
-        .otherwise("duplicate_key").alias("outcome"),
-        F.lit(None).cast("int").alias("status"),
-        F.when(F.col("admitted"), _user_doc(
-            "p_", _favorites_before(p_timed, F.col("seq"), inclusive=True), F.lit(0))).alias("body"))
+    reg_out = (signups.select("seq", "route", "_invalid").join(decisions, "seq", "left")
+               .filter(F.col("_invalid") | ~F.coalesce("admitted", F.lit(False)))
+               .select("seq", "route", F.when(F.col("_invalid"), "invalid").otherwise("duplicate_key").alias("outcome"),
+                       F.lit(None).cast("int").alias("status"), F.lit(None).cast("string").alias("body")))
+
+    # A login shows the favorites linked before it, a registration also its own.
+    account_out = _with_documents(
+        login_resp.filter(applied).select("seq", "user_id", "route", "outcome", "status", F.col("seq").alias("until"))
+        .unionByName(numbered.select(
+            "seq", "user_id", F.lit("/users").alias("route"), F.lit("admitted").alias("outcome"),
+            F.lit(None).cast("int").alias("status"), (F.col("seq") + 1).alias("until"))),
+        accounts, all_links, all_favorites)
 
     add_out = (adds.select("seq", "_valid", F.col("a_acct").isNotNull().alias("_linked"))
                .join(created.select("seq", "favorite_id", "movie_name", "api_id"), "seq", "left")
@@ -224,19 +230,19 @@ def replay_requests(bodies: DataFrame, users: DataFrame, favorites: DataFrame,
 
     refused_out = parsed.filter(F.col("outcome") != "ok").select(
         "seq", "route", "outcome", F.lit(400).alias("status"), F.lit(None).cast("string").alias("body"))
-    responses = login_out
-    for part in (auth_out, reg_out, add_out, del_out, refused_out):
+    responses = login_out.select(*RESPONSE_COLUMNS)
+    for part in (account_out, auth_out, reg_out, add_out, del_out, refused_out):
         responses = responses.unionByName(part.select(*RESPONSE_COLUMNS))
 
     # -- final tables -------------------------------------------------------
-    gone = accounts.filter(F.col("ended").isNotNull()).select("user_id")
+    gone = accounts.filter(F.col("ended").isNotNull()).select("user_id", F.lit(True).alias("_gone"))
     final_users = (accounts.filter(F.col("ended").isNull())
                    .join(counts.select("user_id", F.col("fail_after").alias("_f")), "user_id", "left")
                    .withColumn("fail_time", F.coalesce("_f", "fail_time").cast("int"))
                    .select(*[f.name for f in schemas.APP_USERS.fields]))
-    kept_links = all_links.join(gone, "user_id", "left_anti").select("user_id", "favorite_id")
-    had_links = all_links.select("favorite_id").distinct()
-    dropped = had_links.join(kept_links.select("favorite_id").distinct(), "favorite_id", "left_anti")
+    marked = all_links.join(gone, "user_id", "left").withColumn("_gone", F.coalesce("_gone", F.lit(False)))
+    kept_links = marked.filter(~F.col("_gone")).select("user_id", "favorite_id")
+    dropped = marked.groupBy("favorite_id").agg(F.every("_gone").alias("_all")).filter("_all")
     final_favorites = all_favorites.join(dropped, "favorite_id", "left_anti")
     return Replay(responses.select(*RESPONSE_COLUMNS), final_users, final_favorites, kept_links)
 
